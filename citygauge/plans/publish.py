@@ -36,22 +36,24 @@ class Outputs:
 
     @classmethod
     def for_session(cls, spark: SparkSession, scope: str = "") -> "Outputs":
-        """Resolve the output root from the session.
+        """Resolve the output locations from the session.
 
-        ``spark.citygauge.output.dir`` if set, else ``citygauge`` under the
-        warehouse directory.  Stream checkpoints go under the cluster's
-        ``spark.checkpoint.dir`` when it is set.  ``scope`` (for example the
-        input directory) separates the stream state of different inputs.
+        The root is ``spark.citygauge.output.dir`` if set, else ``citygauge``
+        under the warehouse directory.  Stream checkpoints go under the
+        cluster's ``spark.checkpoint.dir`` when it is set.  ``scope`` (the
+        input directory) gives every input its own namespace, so state kept
+        for one input never mixes with another's.
         """
         root = spark.conf.get(OUTPUT_DIR_CONF, None)
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/citygauge"
         cp = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
         cp_root = (cp.rstrip("/") + "/citygauge") if cp else root.rstrip("/") + "/_checkpoints"
+        root = root.rstrip("/")
         if scope:
-            tag = hashlib.sha1(scope.encode()).hexdigest()[:12]
-            cp_root = f"{cp_root}/{tag}"
-        return cls(root.rstrip("/"), cp_root)
+            tag = hashlib.sha1(scope.rstrip("/").encode()).hexdigest()[:12]
+            root, cp_root = f"{root}/{tag}", f"{cp_root}/{tag}"
+        return cls(root, cp_root)
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

@@ -57,10 +57,11 @@ def export_rows(lines: DataFrame) -> DataFrame:
     text = lines.select(
         "run_id", "dataset", "line_id", "line_no", strip_cr(F.col("line")).alias("text")
     ).where(F.col("text") != "")
+    header_text = F.regexp_replace(F.col("text"), f"^{BOM}", "")
     headers = text.where(F.col("line_no") == 0).select(
         "run_id",
         "dataset",
-        F.transform(split_cells(F.col("text")), lambda c: clean_header(clean_cell(c))).alias("names"),
+        F.transform(split_cells(header_text), lambda c: clean_header(clean_cell(c))).alias("names"),
     )
     data = text.where(F.col("line_no") > 0).select(
         "run_id",
