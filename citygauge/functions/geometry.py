@@ -118,7 +118,8 @@ def with_geometry(df: DataFrame, text_col: str, out_col: str, rings: str = "part
 
 def _with_parts(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     t = F.col(text_col)
-    staged = df.withColumn("__top_ring", ring_from_typed(F.from_json(t, _JSON_RING))).withColumn(
+    staged = df.withColumn("__top_typed", F.from_json(t, _JSON_RING))
+    staged = staged.withColumn("__top_ring", ring_from_typed(F.col("__top_typed"))).withColumn(
         "__elems", F.when(F.col("__top_ring").isNull(), F.from_json(t, _JSON_LIST))
     )
     elems = F.col("__elems")
@@ -126,14 +127,15 @@ def _with_parts(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     staged = staged.withColumn(
         "__typed", F.when(all_lists, F.transform(elems, lambda e: F.from_json(e, _JSON_RING)))
     )
-    parts = F.filter(
-        F.transform(F.col("__typed"), ring_from_typed), lambda r: r.isNotNull()
+    staged = staged.withColumn(
+        "__parts", F.filter(F.transform(F.col("__typed"), ring_from_typed), lambda r: r.isNotNull())
     )
+    parts = F.col("__parts")
     geometry = (
         F.when(F.col("__top_ring").isNotNull(), F.array(F.array(F.col("__top_ring"))))
         .when(F.size(parts) > 0, F.transform(parts, lambda r: F.array(r)))
     )
-    return staged.withColumn(out_col, geometry).drop("__top_ring", "__elems", "__typed")
+    return staged.withColumn(out_col, geometry).drop("__top_typed", "__top_ring", "__elems", "__typed", "__parts")
 
 
 def _polygon_from_typed(typed_rings: Column) -> Column:
@@ -176,9 +178,11 @@ def _with_geojson(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
             F.transform(inner, lambda p: F.transform(p, lambda e: F.from_json(e, _JSON_RING))),
         ),
     )
-    polygons = F.filter(F.transform(F.col("__typed"), _polygon_from_typed), lambda p: p.isNotNull())
-    geometry = F.when(F.size(polygons) > 0, polygons)
-    return staged.withColumn(out_col, geometry).drop("__depth", "__elems", "__inner", "__typed")
+    staged = staged.withColumn(
+        "__polygons", F.filter(F.transform(F.col("__typed"), _polygon_from_typed), lambda p: p.isNotNull())
+    )
+    geometry = F.when(F.size(F.col("__polygons")) > 0, F.col("__polygons"))
+    return staged.withColumn(out_col, geometry).drop("__depth", "__elems", "__inner", "__typed", "__polygons")
 
 
 def with_ring_audit(df: DataFrame, text_col: str) -> DataFrame:
@@ -341,9 +345,8 @@ def ring_area(ring: Column) -> Column:
 
 def polygon_area(polygon: Column) -> Column:
     """Exterior area minus hole areas."""
-    areas = F.transform(polygon, ring_area)
-    holes = F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0)))
-    return areas[0] - F.aggregate(holes, F.lit(0.0), lambda acc, a: acc + a)
+    signed = F.transform(polygon, lambda r, i: F.when(i == 0, ring_area(r)).otherwise(-ring_area(r)))
+    return F.aggregate(signed, F.lit(0.0), lambda acc, a: acc + a)
 
 
 def geometry_area_m2(geometry: Column, projection: LambertConformalConic = LAMBERT_93) -> Column:

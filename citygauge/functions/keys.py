@@ -45,9 +45,9 @@ def key_from_label(label: Column) -> Column:
     rest = F.replace(label, F.lit(LABEL_PREFIX), F.lit(""))
     for suffix in LABEL_SUFFIXES:
         rest = F.replace(rest, F.lit(suffix), F.lit(""))
-    ok = rest.rlike(r"^[0-9]{1,2}$")
-    number = F.when(ok, rest.cast("int"))
-    return F.when(_in_domain(number), key_from_number(number))
+    # One or two digits worth 1..20, checked by the pattern itself.
+    in_domain = rest.rlike(r"^(0?[1-9]|1[0-9]|20)$")
+    return F.when(in_domain, F.concat(F.lit("750"), F.lpad(rest, 2, "0")))
 
 
 def key_from_prefix(code: Column) -> Column:
@@ -90,5 +90,9 @@ def key_lenient(value: Column) -> Column:
 
 
 def district_domain(spark: SparkSession, column: str = "arrondissement") -> DataFrame:
-    """The twenty district keys as a one-column DataFrame (the join spine)."""
-    return spark.createDataFrame([(k,) for k in DISTRICT_KEYS], f"{column} string")
+    """The twenty district keys as a one-column DataFrame (the join spine).
+
+    Generated inside the JVM, so using it needs no Python worker.
+    """
+    first, last = min(DISTRICT_NUMBERS), max(DISTRICT_NUMBERS)
+    return spark.range(first, last + 1, numPartitions=1).select(key_from_number(F.col("id")).alias(column))

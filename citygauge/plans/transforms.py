@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
 from citygauge.functions import measures as M
-from citygauge.operators.tables import count_by_key, densify, latest_per_key
+from citygauge.operators.tables import densify, latest_per_key
 
 KEY = "arrondissement"
 
@@ -89,10 +89,22 @@ def district_keys(districts: DataFrame) -> DataFrame:
 # Trees
 # --------------------------------------------------------------------------
 
+def count_by_cleaned_key(df: DataFrame, raw: Column, clean, name: str) -> DataFrame:
+    """Rows per cleaned key, counting every row.
+
+    Rows are first counted per raw value (partial aggregation on every task),
+    and the cleaning rule then runs once per distinct raw value instead of
+    once per row; a raw value held by a large share of the rows collapses to
+    one entry per task before any shuffle.
+    """
+    per_raw = df.groupBy(raw.alias("__raw")).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = per_raw.select(clean(F.col("__raw")).alias(KEY), "__n").where(F.col(KEY).isNotNull())
+    return keyed.groupBy(KEY).agg(F.sum("__n").cast("long").alias(name))
+
+
 def tree_counts(trees: DataFrame) -> DataFrame:
     """Rows per district key (repeats and revisions all count)."""
-    keyed = trees.select(K.key_from_label(F.col("arrondissement")).alias(KEY)).where(F.col(KEY).isNotNull())
-    return count_by_key(keyed, KEY, "tree_count")
+    return count_by_cleaned_key(trees, F.col("arrondissement"), K.key_from_label, "tree_count")
 
 
 def density_from_counts(spark: SparkSession, counts: DataFrame, districts: DataFrame) -> DataFrame:
@@ -209,10 +221,9 @@ def cooling_counts(cooling: DataFrame) -> DataFrame:
     """Cooling sites per district after lenient cleaning, empty districts at 0."""
     require_columns(cooling, ["fields.arrondissement"])
     spark = cooling.sparkSession
-    keyed = cooling.select(K.key_lenient(F.col("fields.arrondissement")).alias(KEY)).where(
-        F.col(KEY).isNotNull()
+    counts = count_by_cleaned_key(
+        cooling, F.col("fields.arrondissement"), K.key_lenient, "cooling_space_count"
     )
-    counts = count_by_key(keyed, KEY, "cooling_space_count")
     dense = densify(K.district_domain(spark, KEY), counts, KEY, {"cooling_space_count": 0})
     return dense.select(KEY, F.col("cooling_space_count").cast("long"))
 
