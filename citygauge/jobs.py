@@ -256,7 +256,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = {name: Pub.stage(df, out, f"refresh_{name}") for name, df in _five(_raw(spark, data_dir)).items()}
     for name, df in staged.items():
         Pub.write_processed_csv(df, out.processed(PROCESSED[name]))
-    report = Pub.publish_tables(spark, staged, out, fail_on_reject=True)
+    report = Pub.publish_tables(spark, staged, out, fail_on_reject=True, staged=True)
     return report.select("table_name", "row_count")
 
 

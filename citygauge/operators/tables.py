@@ -47,7 +47,7 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 
 def key_problems(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: ``null_keys`` (rows with a NULL key part) and
+    """One row: ``rows``, ``null_keys`` (rows with a NULL key part) and
     ``duplicate_keys`` (key values held by more than one row)."""
     has_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
     per_key = (
@@ -56,6 +56,7 @@ def key_problems(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__n"))
     )
     return per_key.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("__null"), F.col("__n"))), F.lit(0)).cast("long").alias("null_keys"),
         F.count(F.when(~F.col("__null") & (F.col("__n") > 1), True)).cast("long").alias("duplicate_keys"),
     )

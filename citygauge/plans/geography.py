@@ -46,8 +46,7 @@ def district_boundary_area(districts: DataFrame) -> DataFrame:
 
 def locate_trees(trees: DataFrame, districts: DataFrame) -> DataFrame:
     """Tree rows with a full point, with ``label_key`` and ``location_key``."""
-    cells = S.shape_cells(T.district_shapes(districts), KEY, "geometry")
-    fits = S.cells_fit_broadcast(cells)
+    bands = S.shape_bands(T.district_shapes(districts), KEY, "geometry")
     pts = trees.where(
         F.col("geo_point_2d").isNotNull()
         & F.col("geo_point_2d.lat").isNotNull()
@@ -57,7 +56,7 @@ def locate_trees(trees: DataFrame, districts: DataFrame) -> DataFrame:
         F.col("geo_point_2d.lon").alias("lon"),
         F.col("geo_point_2d.lat").alias("lat"),
     )
-    return S.assign_points(pts, "lon", "lat", cells, "location_key", broadcast_cells=fits)
+    return S.assign_points(pts, "lon", "lat", bands, "location_key")
 
 
 def tree_counts_by_location(trees: DataFrame, districts: DataFrame) -> DataFrame:

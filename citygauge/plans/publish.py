@@ -114,16 +114,24 @@ TABLE_CONTRACTS = {
 }
 
 
-def validation_failure(df: DataFrame, required: list[str], key: list[str]) -> str | None:
-    """First failed check: ``missing_columns``, ``null_key``, ``duplicate_key``."""
+def validate(df: DataFrame, required: list[str], key: list[str]) -> tuple[str | None, int]:
+    """(first failed check or None, row count), from one aggregate job.
+
+    Checks in order: ``missing_columns``, ``null_key``, ``duplicate_key``.
+    """
     if any(c not in df.columns for c in required + key):
-        return "missing_columns"
+        return "missing_columns", 0
     problems = key_problems(df, key).first()
     if problems["null_keys"] > 0:
-        return "null_key"
+        return "null_key", problems["rows"]
     if problems["duplicate_keys"] > 0:
-        return "duplicate_key"
-    return None
+        return "duplicate_key", problems["rows"]
+    return None, problems["rows"]
+
+
+def validation_failure(df: DataFrame, required: list[str], key: list[str]) -> str | None:
+    """First failed check: ``missing_columns``, ``null_key``, ``duplicate_key``."""
+    return validate(df, required, key)[0]
 
 
 def clean_for_publish(name: str, df: DataFrame) -> DataFrame:
@@ -144,32 +152,31 @@ def existing_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
 
 def publish_tables(
     spark: SparkSession, candidates: dict[str, DataFrame], outputs: Outputs, fmt: str = "parquet",
-    fail_on_reject: bool = False,
+    fail_on_reject: bool = False, staged: bool = False,
 ) -> DataFrame:
     """Validate every candidate, then replace only the tables that pass.
 
     Returns one row per table: status ``replaced`` or ``rejected``, the first
     failed check, and the rows the table holds afterwards.  With
-    ``fail_on_reject`` nothing is replaced when any candidate fails.
+    ``fail_on_reject`` nothing is replaced when any candidate fails.  Pass
+    ``staged=True`` when the candidates already read from written copies.
     """
-    staged: dict[str, DataFrame] = {}
-    verdicts: dict[str, str | None] = {}
+    cleaned: dict[str, DataFrame] = {}
+    verdicts: dict[str, tuple[str | None, int]] = {}
     for name, df in candidates.items():
         required, key = TABLE_CONTRACTS[name]
-        cleaned = clean_for_publish(name, df)
-        reason = validation_failure(cleaned, required, key)
-        verdicts[name] = reason
-        if reason is None:
-            staged[name] = stage(cleaned, outputs, name, fmt)
-    rejected = [n for n, r in verdicts.items() if r is not None]
+        source = df if staged else stage(df, outputs, name, fmt)
+        cleaned[name] = clean_for_publish(name, source)
+        verdicts[name] = validate(cleaned[name], required, key)
+    rejected = [n for n, (r, _) in verdicts.items() if r is not None]
     if fail_on_reject and rejected:
-        raise ValueError(f"tables failed validation: {', '.join(f'{n} ({verdicts[n]})' for n in rejected)}")
+        raise ValueError(f"tables failed validation: {', '.join(f'{n} ({verdicts[n][0]})' for n in rejected)}")
     rows = []
-    for name, reason in verdicts.items():
+    for name, (reason, n_rows) in verdicts.items():
         target = outputs.table(name)
         if reason is None:
-            staged[name].write.mode("overwrite").format(fmt).save(target)
-            rows.append((name, "replaced", None, existing_rows(spark, target, fmt)))
+            cleaned[name].write.mode("overwrite").format(fmt).save(target)
+            rows.append((name, "replaced", None, n_rows))
         else:
             rows.append((name, "rejected", reason, existing_rows(spark, target, fmt)))
     return spark.createDataFrame(rows, "table_name string, status string, reason string, row_count bigint")
@@ -186,7 +193,7 @@ def publish_one(
     """
     staged = stage(df, outputs, name, fmt)
     required, key = TABLE_CONTRACTS[name]
-    reason = validation_failure(staged, required, key)
+    reason, _ = validate(staged, required, key)
     if reason is not None:
         raise ValueError(f"{name} failed validation: {reason}")
     if processed:

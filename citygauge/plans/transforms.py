@@ -165,17 +165,19 @@ def tree_density_distinct(trees: DataFrame, districts: DataFrame) -> DataFrame:
 def green_space_areas(green: DataFrame, rings: str = "parts") -> DataFrame:
     """Projected area of each distinct green space, with its district.
 
-    Equal record ids are identical copies, so one row per id is kept before
-    the (comparatively costly) geometry parse.
+    Equal record ids are identical copies, so every copy yields the same
+    narrow result row; rows are parsed where they are and only the narrow
+    results are shuffled to drop the copies (the coordinate text, often
+    kilobytes, never crosses the network).
     """
-    distinct = green.select(
+    base = green.select(
         "recordid",
         F.col("fields.nsq_espace_vert").alias("nsq_espace_vert"),
         K.key_from_prefix(F.col("fields.adresse_codepostal")).alias(KEY),
         F.col("fields.geom.coordinates").alias("coordinates"),
-    ).dropDuplicates(["recordid"])
-    parsed = G.with_geometry(distinct, "coordinates", "geometry", rings=rings)
-    return parsed.select(
+    )
+    parsed = G.with_geometry(base, "coordinates", "geometry", rings=rings)
+    measured = parsed.select(
         "recordid",
         "nsq_espace_vert",
         KEY,
@@ -183,6 +185,7 @@ def green_space_areas(green: DataFrame, rings: str = "parts") -> DataFrame:
         F.when(F.col("geometry").isNotNull(), F.size(F.col("geometry"))).cast("int").alias("parts"),
         G.geometry_area_m2(F.col("geometry")).alias("area_m2"),
     )
+    return measured.dropDuplicates(["recordid"])
 
 
 def green_area(green: DataFrame, rings: str = "parts") -> DataFrame:
