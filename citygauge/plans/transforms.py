@@ -182,7 +182,8 @@ def green_space_areas(green: DataFrame, rings: str = "parts") -> DataFrame:
         "nsq_espace_vert",
         KEY,
         G.geometry_kind(F.col("geometry")).alias("geom_kind"),
-        F.when(F.col("geometry").isNotNull(), F.size(F.col("geometry"))).cast("int").alias("parts"),
+        # A shape that does not parse has no parts.
+        F.coalesce(F.when(F.col("geometry").isNotNull(), F.size(F.col("geometry"))), F.lit(0)).cast("int").alias("parts"),
         G.geometry_area_m2(F.col("geometry")).alias("area_m2"),
     )
     return measured.dropDuplicates(["recordid"])

@@ -319,7 +319,7 @@ def green_space_areas(green):
             get(f, "nsq_espace_vert"),
             prefix_key(get(f, "adresse_codepostal")),
             None if g is None else ("Polygon" if len(g) == 1 else "MultiPolygon"),
-            None if g is None else len(g),
+            0 if g is None else len(g),
             area_m2(g),
         )
     return list(seen.values())

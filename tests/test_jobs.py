@@ -9,6 +9,7 @@ from __future__ import annotations
 import collections
 import json
 import math
+import os
 
 import pytest
 
@@ -16,7 +17,7 @@ from citygauge import jobs
 from tests import reference as ref
 from tests.compare import assert_same_rows
 
-DATASETS = ["sf0.001", "odd"]
+DATASETS = [d for d in os.environ.get("CITYGAUGE_TEST_SETS", "sf0.001,odd").split(",") if d]
 
 
 @pytest.fixture(params=DATASETS)
