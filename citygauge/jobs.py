@@ -18,6 +18,7 @@ from citygauge.plans import geography as Geo
 from citygauge.plans import ingest as I
 from citygauge.plans import publish as Pub
 from citygauge.plans import reports as R
+from citygauge.plans import state as St
 from citygauge.plans import transforms as T
 from citygauge.sources import exports as X
 from citygauge.sources import pages as P
@@ -98,18 +99,14 @@ def tree_density_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert tree rows into the current-state table keyed by id.
 
-    The state table is merged with the input (latest row per id wins), so
+    Rows are merged into a bucketed state table (latest row per id wins), so
     applying the same input again leaves it unchanged.
     """
-    raw = _raw(spark, data_dir)
+    trees = _raw(spark, data_dir).trees()
     out = _outputs(spark, data_dir)
     target = out.table("tree_current_state")
-    old = Pub.read_if_exists(spark, target)
-    incoming = raw.trees()
-    merged = T.tree_current_state(incoming if old is None else incoming.unionByName(old.select(*incoming.columns)))
-    staged = Pub.stage(merged, out, "tree_current_state")
-    staged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    St.merge_latest(spark, trees, "idbase", "record_timestamp", target, out.staging("tree_current_state"))
+    return St.read_state(spark, target, trees.columns)
 
 
 # --------------------------------------------------------------------------

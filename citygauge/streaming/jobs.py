@@ -26,6 +26,7 @@ from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
 from citygauge.plans import transforms as T
 from citygauge.plans.publish import read_if_exists
+from citygauge.plans.state import merge_latest, read_state
 from citygauge.sources import pages as P
 from citygauge.sources.raw import SCHEMAS
 
@@ -140,25 +141,29 @@ def green_area_stream(spark: SparkSession, source_dir: str, paths: StreamPaths)
 def tree_state_stream(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
     """Current state per tree id, merged from arriving rows.
 
-    The merge is the running aggregate ``max(struct(has timestamp, timestamp,
-    row))`` per id, so a late, older or repeated row can never replace newer
-    state, whatever the arrival order.  Each batch rewrites the state table.
+    Each micro-batch is merged into the bucketed state table (see
+    :mod:`citygauge.plans.state`): only buckets holding the batch's ids are
+    rewritten, and the latest row per id wins, so a late, older or repeated
+    row never replaces newer state whatever the arrival order.  The stream
+    itself keeps no state; its checkpoint records which files are merged.
     """
     trees = read_stream(spark, source_dir, "tree_records")
-    others = [c for c in trees.columns if c != "idbase"]
-    packed = F.struct(
-        F.col("record_timestamp").isNotNull().alias("__has"),
-        F.col("record_timestamp").alias("__ord"),
-        F.struct(*[F.col(c) for c in others]).alias("__row"),
-    )
-    agg = trees.groupBy("idbase").agg(F.max(packed).alias("__best"))
+    state_path = paths.results
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.select("idbase", "__best.__row.*")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(spark, batch, "idbase", "record_timestamp", state_path, f"{paths.base}/staging")
 
-    run_to_completion(_complete_to_table(agg, paths, finish, "tree_state_stream"))
-    state = _results_or(spark, paths, lambda: spark.createDataFrame([], SCHEMAS["tree_records"]))
-    return state.select("idbase", "arrondissement", "hauteurenm", "stadedeveloppement", "record_timestamp")
+    query = (
+        trees.writeStream.queryName("tree_state_stream")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(merge_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
+    cols = ["idbase", "arrondissement", "hauteurenm", "stadedeveloppement", "record_timestamp"]
+    state = read_state(spark, state_path, cols)
+    return state if state is not None else spark.createDataFrame([], SCHEMAS["tree_records"]).select(*cols)
 
 
 # --------------------------------------------------------------------------
