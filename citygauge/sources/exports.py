@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
-# One cell: an optionally padded quoted cell, or any run of non-separators.
-# Quoted text is matched as an unrolled loop (runs of non-quotes separated by
-# doubled quotes) so the JVM regex engine never recurses per character.
+# One cell after its separator: an optionally padded quoted cell that ends at
+# a separator or the line end, or else any run of non-separators.  Quoted text
+# is matched as an unrolled loop (runs of non-quotes separated by doubled
+# quotes) so the JVM regex engine never recurses per character.  Lines get a
+# leading separator, so every match consumes one and empty cells are kept.
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_CELL = rf"(?:^|;)( *{_QUOTED} *|[^;]*)"
+_CELL = rf";( *{_QUOTED} *(?=;|$)|[^;]*)"
 
 
 def strip_cr(line: Column) -> Column:
@@ -31,7 +33,7 @@ def strip_cr(line: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """Raw cell texts of one line (quotes still in place)."""
-    return F.regexp_extract_all(line, F.lit(_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_CELL), 1)
 
 
 def clean_cell(cell: Column) -> Column:

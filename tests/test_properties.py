@@ -6,6 +6,7 @@ Each example is a whole batch of generated values checked in one Spark job.
 from __future__ import annotations
 
 import json
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,8 @@ from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
 from tests import reference as ref
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+# CITYGAUGE_EXAMPLES raises the number of generated batches for a deeper run.
+SETTINGS = settings(max_examples=int(os.environ.get("CITYGAUGE_EXAMPLES", "15")), deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 # Fragments that the key rules react to, mixed with arbitrary text.
 FRAGMENTS = ["PARIS ", "E ARRDT", "ER ARRDT", "750", "7", "1", "2", "0", "20", "21", " ", "\t", ".", "e", "E", "+",
@@ -79,3 +81,32 @@ def test_parts_and_geojson_areas_match_rule(spark, shapes):
             assert (g is None) == (e is None), (rule, text)
             if e is not None:
                 assert abs(g - e) <= 1e-6 * max(1.0, abs(e)), (rule, text)
+
+
+# Export cells: plain text, text needing quotes, padding and empty cells.
+cell_text = st.text(alphabet=st.sampled_from(list('ab ;"xé1,')), max_size=8)
+
+
+@st.composite
+def export_line(draw):
+    cells = draw(st.lists(cell_text, min_size=1, max_size=5))
+    parts = []
+    for c in cells:
+        quoted = ";" in c or '"' in c or draw(st.booleans())
+        text = '"' + c.replace('"', '""') + '"' if quoted else c.strip()
+        pad = " " * draw(st.integers(0, 2))
+        parts.append(pad + text + pad)
+    return ";".join(parts) + draw(st.sampled_from(["", "\r"]))
+
+
+@SETTINGS
+@given(lines=st.lists(export_line(), min_size=1, max_size=30))
+def test_export_cells_match_rule(spark, lines):
+    from citygauge.sources import exports as X
+
+    df = spark.createDataFrame([(ln,) for ln in lines], "line string")
+    got = [r[0] for r in df.select(
+        F.transform(X.split_cells(X.strip_cr(F.col("line"))), X.clean_cell)
+    ).collect()]
+    expected = [[ref.clean_cell(c) for c in ref.split_line(ln[:-1] if ln.endswith("\r") else ln)] for ln in lines]
+    assert got == expected
