@@ -247,13 +247,18 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five transforms, write processed outputs, publish all tables.
 
     Every candidate is validated before any table is replaced; one failure
-    fails the job and leaves every table as it was.
+    fails the job and leaves every table as it was.  The five results (one
+    row per district or year) are kept in memory while they are written.
     """
     out = _outputs(spark, data_dir)
-    staged = {name: Pub.stage(df, out, f"refresh_{name}") for name, df in _five(_raw(spark, data_dir)).items()}
-    for name, df in staged.items():
-        Pub.write_processed_csv(df, out.processed(PROCESSED[name]))
-    report = Pub.publish_tables(spark, staged, out, fail_on_reject=True, staged=True)
+    results = {name: df.persist() for name, df in _five(_raw(spark, data_dir)).items()}
+    try:
+        for name, df in results.items():
+            Pub.write_processed_csv(df, out.processed(PROCESSED[name]))
+        report = Pub.publish_tables(spark, results, out, fail_on_reject=True, staged=True)
+    finally:
+        for df in results.values():
+            df.unpersist()
     return report.select("table_name", "row_count")
 
 

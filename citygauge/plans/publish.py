@@ -1,10 +1,11 @@
 """Validated publishing of indicator tables, processed outputs and exports.
 
-A candidate table is written once to a staging location, validated there
-(required columns, key without NULLs or repeats), and only then copied over
-the published table.  Staging means the transform runs once even though the
-result is both validated and written, and a rejected candidate never touches
-the published copy.
+A candidate table is materialised once (kept in memory for the small
+indicator results, or written to a staging location), validated (required
+columns, key without NULLs or repeats), and only then written over the
+published table.  The transform runs once even though its result is both
+validated and written, and a rejected candidate never touches the published
+copy.
 
 Tables are Parquet directories under an output root.  Plain Parquet has no
 atomic replace; where the cluster offers a table format with one (Delta Lake,
@@ -165,7 +166,7 @@ def publish_tables(
     verdicts: dict[str, tuple[str | None, int]] = {}
     for name, df in candidates.items():
         required, key = TABLE_CONTRACTS[name]
-        source = df if staged else stage(df, outputs, name, fmt)
+        source = df if staged else df.persist()
         cleaned[name] = clean_for_publish(name, source)
         verdicts[name] = validate(cleaned[name], required, key)
     rejected = [n for n, (r, _) in verdicts.items() if r is not None]
@@ -179,6 +180,9 @@ def publish_tables(
             rows.append((name, "replaced", None, n_rows))
         else:
             rows.append((name, "rejected", reason, existing_rows(spark, target, fmt)))
+    if not staged:
+        for df in candidates.values():
+            df.unpersist()
     return spark.createDataFrame(rows, "table_name string, status string, reason string, row_count bigint")
 
 
@@ -186,19 +190,25 @@ def publish_one(
     spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, processed: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Stage, validate and publish one result; also write its processed CSV.
+    """Validate and publish one indicator result; also write its processed CSV.
 
-    Raises when validation fails; the published table is then untouched.
-    Returns a reader over the published table.
+    Indicator results hold one row per district or per year, so the
+    candidate is kept in memory while it is validated and written: the
+    transform runs once, and a lost block is simply recomputed.  Raises when
+    validation fails; the published table is then untouched.  Returns a
+    reader over the published table.
     """
-    staged = stage(df, outputs, name, fmt)
-    required, key = TABLE_CONTRACTS[name]
-    reason, _ = validate(staged, required, key)
-    if reason is not None:
-        raise ValueError(f"{name} failed validation: {reason}")
-    if processed:
-        write_processed_csv(staged, outputs.processed(processed))
-    staged.write.mode("overwrite").format(fmt).save(outputs.table(name))
+    candidate = df.persist()
+    try:
+        required, key = TABLE_CONTRACTS[name]
+        reason, _ = validate(candidate, required, key)
+        if reason is not None:
+            raise ValueError(f"{name} failed validation: {reason}")
+        if processed:
+            write_processed_csv(candidate, outputs.processed(processed))
+        candidate.write.mode("overwrite").format(fmt).save(outputs.table(name))
+    finally:
+        candidate.unpersist()
     return spark.read.format(fmt).load(outputs.table(name))
 
 
