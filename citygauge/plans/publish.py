@@ -26,6 +26,9 @@ from citygauge.functions import keys as K
 from citygauge.operators.tables import key_problems, position
 
 OUTPUT_DIR_CONF = "spark.citygauge.output.dir"
+# Layout version of tables and stream state under an output root; a change of
+# layout starts from fresh state instead of resuming incompatible state.
+LAYOUT = "layout1"
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class Outputs:
         cp_root = (cp.rstrip("/") + "/citygauge") if cp else root.rstrip("/") + "/_checkpoints"
         root = root.rstrip("/")
         if scope:
-            tag = hashlib.sha1(scope.rstrip("/").encode()).hexdigest()[:12]
+            tag = hashlib.sha1(f"{LAYOUT}:{scope.rstrip('/')}".encode()).hexdigest()[:12]
             root, cp_root = f"{root}/{tag}", f"{cp_root}/{tag}"
         return cls(root, cp_root)
 

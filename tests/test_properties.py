@@ -110,3 +110,28 @@ def test_export_cells_match_rule(spark, lines):
     ).collect()]
     expected = [[ref.clean_cell(c) for c in ref.split_line(ln[:-1] if ln.endswith("\r") else ln)] for ln in lines]
     assert got == expected
+
+
+num = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False),
+    st.integers(min_value=-1000, max_value=1000).map(float),
+    st.sampled_from([1e-4, -2.5e-7, 0.0, 123456.789]),
+)
+wkt_ring = st.lists(st.tuples(num, num), min_size=3, max_size=6)
+wkt_geometry = st.lists(st.lists(wkt_ring, min_size=1, max_size=3), min_size=1, max_size=3)
+
+
+@SETTINGS
+@given(geoms=st.lists(wkt_geometry, min_size=1, max_size=15), pad=st.sampled_from(["", " ", "  "]))
+def test_wkt_round_trip(spark, geoms, pad):
+    """Geometry -> WKT -> geometry keeps every number, ring and polygon."""
+    rows = [([[[{"x": x, "y": y} for x, y in r] for r in poly] for poly in g],) for g in geoms]
+    df = spark.createDataFrame(rows, f"g {G.GEOMETRY_TYPE}")
+    text = G.geometry_to_wkt(F.col("g"))
+    spaced = F.regexp_replace(F.regexp_replace(text, ",", pad + "," + pad), r"\(", "(" + pad)
+    back = df.select(G.geometry_from_wkt(spaced).alias("b"), "g").collect()
+    for b, g in back:
+        assert b is not None
+        closed = [[ref.closed([[p["x"], p["y"]] for p in r]) for r in poly] for poly in g]
+        got = [[[[p["x"], p["y"]] for p in r] for r in poly] for poly in b]
+        assert got == closed
