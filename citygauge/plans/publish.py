@@ -26,6 +26,8 @@ from citygauge.functions import keys as K
 from citygauge.operators.tables import key_problems, position
 
 OUTPUT_DIR_CONF = "spark.citygauge.output.dir"
+# Optional catalog database in which published tables are registered.
+DATABASE_CONF = "spark.citygauge.database"
 # Layout version of tables and stream state under an output root; a change of
 # layout starts from fresh state instead of resuming incompatible state.
 LAYOUT = "layout1"
@@ -149,6 +151,30 @@ def clean_for_publish(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> None:
+    """Expose a published table in the session catalog as ``database.name``.
+
+    An existing entry whose columns differ from the files is recreated;
+    otherwise its file listing is refreshed.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    columns = spark.read.format(fmt).load(path).columns
+    if spark.catalog.tableExists(name, database):
+        known = [c.name for c in spark.catalog.listColumns(name, database)]
+        if set(known) == set(columns):
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source=fmt)
+
+
+def _register(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+    database = spark.conf.get(DATABASE_CONF, None)
+    if database:
+        register_table(spark, database, name, path, fmt)
+
+
 def existing_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     old = read_if_exists(spark, path, fmt)
     return 0 if old is None else old.count()
@@ -180,6 +206,7 @@ def publish_tables(
         target = outputs.table(name)
         if reason is None:
             cleaned[name].write.mode("overwrite").format(fmt).save(target)
+            _register(spark, name, target, fmt)
             rows.append((name, "replaced", None, n_rows))
         else:
             rows.append((name, "rejected", reason, existing_rows(spark, target, fmt)))
@@ -210,6 +237,7 @@ def publish_one(
         if processed:
             write_processed_csv(candidate, outputs.processed(processed))
         candidate.write.mode("overwrite").format(fmt).save(outputs.table(name))
+        _register(spark, name, outputs.table(name), fmt)
     finally:
         candidate.unpersist()
     return spark.read.format(fmt).load(outputs.table(name))
