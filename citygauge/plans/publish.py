@@ -111,7 +111,7 @@ def stage(df: DataFrame, outputs: Outputs, name: str, fmt: str = "parquet") -> D
 # --------------------------------------------------------------------------
 
 # Published tables: required columns and primary key.
-TABLE_CONTRACTS = {
+PUBLISHED_TABLES = {
     "tree_density": (["arrondissement", "tree_count", "area_km2", "tree_density"], ["arrondissement"]),
     "green_spaces": (["arrondissement", "area_m2", "area_km2"], ["arrondissement"]),
     "air_quality": (["year", "avg_code_qual", "lib_qual"], ["year"]),
@@ -194,7 +194,7 @@ def publish_tables(
     cleaned: dict[str, DataFrame] = {}
     verdicts: dict[str, tuple[str | None, int]] = {}
     for name, df in candidates.items():
-        required, key = TABLE_CONTRACTS[name]
+        required, key = PUBLISHED_TABLES[name]
         source = df if staged else df.persist()
         cleaned[name] = clean_for_publish(name, source)
         verdicts[name] = validate(cleaned[name], required, key)
@@ -230,7 +230,7 @@ def publish_one(
     """
     candidate = df.persist()
     try:
-        required, key = TABLE_CONTRACTS[name]
+        required, key = PUBLISHED_TABLES[name]
         reason, _ = validate(candidate, required, key)
         if reason is not None:
             raise ValueError(f"{name} failed validation: {reason}")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<job>.sql`` file reads the raw tables as views named after them and
 returns the job's columns.  The tests run the files with DuckDB and compare

@@ -14,7 +14,7 @@ import os
 import pytest
 
 from citygauge import jobs
-from tests import reference as ref
+from tests import rules as ref
 from tests.compare import assert_same_rows
 
 DATASETS = [d for d in os.environ.get("CITYGAUGE_TEST_SETS", "sf0.001,odd").split(",") if d]

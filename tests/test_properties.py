@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
-from tests import reference as ref
+from tests import rules as ref
 
 # CITYGAUGE_EXAMPLES raises the number of generated batches for a deeper run.
 SETTINGS = settings(max_examples=int(os.environ.get("CITYGAUGE_EXAMPLES", "15")), deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -1,4 +1,4 @@
-"""Jobs against the DuckDB reference SQL kept beside them."""
+"""Jobs against the DuckDB SQL kept beside them."""
 
 from __future__ import annotations
 
