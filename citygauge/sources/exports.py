@@ -5,25 +5,52 @@ byte-order mark.  Cells are separated by ``;`` outside double quotes, quoted
 cells double their inner quotes, padding spaces may surround a cell or its
 quotes, some lines end in a carriage return and blank lines occur.
 
-Lines are split with one JVM regular expression into a cell array, so no
-Python runs per line; the header of each export is joined back to its lines
+The separator and quote are declared by a :class:`Dialect`.  Lines are split
+with one JVM regular expression into a cell array, so no Python runs per line; the header of each export is joined back to its lines
 by (run, dataset).  That join is planned by Spark: with adaptive execution on,
 the header side (one row per export) is broadcast once its real size is known.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
-# One cell after its separator: an optionally padded quoted cell that ends at
-# a separator or the line end, or else any run of non-separators.  Quoted text
-# is matched as an unrolled loop (runs of non-quotes separated by doubled
-# quotes) so the JVM regex engine never recurses per character.  Lines get a
-# leading separator, so every match consumes one and empty cells are kept.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_CELL = rf";( *{_QUOTED} *(?=;|$)|[^;]*)"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How an export is written: cell separator and quote character.
+
+    A quoted cell doubles its inner quotes and may be padded with spaces
+    outside its quotes.
+    """
+
+    sep: str = ";"
+    quote: str = '"'
+
+    @property
+    def quoted(self) -> str:
+        # Quoted text as an unrolled loop (runs of non-quotes separated by
+        # doubled quotes), so the JVM regex engine never recurses per character.
+        q = re.escape(self.quote)
+        return f"{q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}"
+
+    @property
+    def cell(self) -> str:
+        # One cell after its separator: a padded quoted cell that ends at a
+        # separator or the line end, or else any run of non-separators.  Lines
+        # get a leading separator, so every match consumes one and empty
+        # cells are kept.
+        s = re.escape(self.sep)
+        return f"{s}( *{self.quoted} *(?={s}|$)|[^{s}]*)"
+
+
+SEMICOLON = Dialect()
 
 
 def strip_cr(line: Column) -> Column:
@@ -31,16 +58,18 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: Column, dialect: Dialect = SEMICOLON) -> Column:
     """Raw cell texts of one line (quotes still in place)."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(dialect.sep), line), F.lit(dialect.cell), 1)
 
 
-def clean_cell(cell: Column) -> Column:
+def clean_cell(cell: Column, dialect: Dialect = SEMICOLON) -> Column:
     """Trim, unquote (doubled quotes become one) and map empty to NULL."""
     t = F.trim(cell)
-    quoted = t.rlike(rf"^{_QUOTED}$")
-    unquoted = F.regexp_replace(F.substring(t, 2, F.greatest(F.length(t) - 2, F.lit(0))), '""', '"')
+    quoted = t.rlike(f"^{dialect.quoted}$")
+    unquoted = F.replace(
+        F.substring(t, 2, F.greatest(F.length(t) - 2, F.lit(0))), F.lit(dialect.quote * 2), F.lit(dialect.quote)
+    )
     value = F.when(quoted, unquoted).otherwise(t)
     return F.when(value != "", value)
 
@@ -50,7 +79,7 @@ def clean_header(name: Column) -> Column:
     return F.regexp_replace(F.trim(F.regexp_replace(name, f"^{BOM}", "")), " ", "_")
 
 
-def export_rows(lines: DataFrame) -> DataFrame:
+def export_rows(lines: DataFrame, dialect: Dialect = SEMICOLON) -> DataFrame:
     """Data lines with their cleaned cells and the header names of their export.
 
     Columns: run_id, dataset, line_id, line_no, cells (array), names (array).
@@ -63,14 +92,14 @@ def export_rows(lines: DataFrame) -> DataFrame:
     headers = text.where(F.col("line_no") == 0).select(
         "run_id",
         "dataset",
-        F.transform(split_cells(header_text), lambda c: clean_header(clean_cell(c))).alias("names"),
+        F.transform(split_cells(header_text, dialect), lambda c: clean_header(clean_cell(c, dialect))).alias("names"),
     )
     data = text.where(F.col("line_no") > 0).select(
         "run_id",
         "dataset",
         "line_id",
         "line_no",
-        F.transform(split_cells(F.col("text")), clean_cell).alias("cells"),
+        F.transform(split_cells(F.col("text"), dialect), lambda c: clean_cell(c, dialect)).alias("cells"),
     )
     return data.join(headers, on=["run_id", "dataset"], how="inner")
 
@@ -81,9 +110,9 @@ def cell(names: Column, cells: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(cells, idx.cast("int")))
 
 
-def bulk_cells(lines: DataFrame) -> DataFrame:
+def bulk_cells(lines: DataFrame, dialect: Dialect = SEMICOLON) -> DataFrame:
     """Long format: one row per data line and header column."""
-    rows = export_rows(lines)
+    rows = export_rows(lines, dialect)
     return rows.select(
         "run_id",
         "dataset",

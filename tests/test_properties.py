@@ -106,7 +106,7 @@ def test_export_cells_match_rule(spark, lines):
 
     df = spark.createDataFrame([(ln,) for ln in lines], "line string")
     got = [r[0] for r in df.select(
-        F.transform(X.split_cells(X.strip_cr(F.col("line"))), X.clean_cell)
+        F.transform(X.split_cells(X.strip_cr(F.col("line"))), lambda c: X.clean_cell(c))
     ).collect()]
     expected = [[ref.clean_cell(c) for c in ref.split_line(ln[:-1] if ln.endswith("\r") else ln)] for ln in lines]
     assert got == expected
