@@ -105,7 +105,7 @@ def tree_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = _raw(spark, data_dir).trees()
     out = _outputs(spark, data_dir)
     target = out.table("tree_current_state")
-    St.merge_latest(spark, trees, "idbase", "record_timestamp", target, out.staging("tree_current_state"))
+    St.merge_latest(spark, trees, "idbase", "record_timestamp", target)
     return St.read_state(spark, target, trees.columns)
 
 

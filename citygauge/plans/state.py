@@ -4,7 +4,10 @@ The state holds one latest row per key, partitioned by ``bucket =
 pmod(xxhash64(key), buckets)``.  A merge reads only the buckets that the
 incoming keys touch, keeps the latest row per key over old and new rows
 (``max`` over a struct ordered by the timestamp, NULL oldest, then the
-whole row), stages the merged buckets and replaces just those partitions.
+whole row), and replaces just those partitions with a dynamic partition
+overwrite.  That write stages its files and swaps each bucket at commit,
+after every read of the old bucket has finished, so the merge reads and
+replaces the same table in one job.
 
 Because the merge keeps the latest row, applying the same rows again, rows in
 another order, or older rows never changes newer state; a merge that fails
@@ -35,7 +38,6 @@ def merge_latest(
     key: str,
     order_col: str,
     state_path: str,
-    staging_path: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge rows into the bucketed state table at ``state_path``.
@@ -55,8 +57,7 @@ def merge_latest(
         return
     old = current.where(F.col(BUCKET).isin(touched)).select(*columns)
     merged = latest_per_key(old.unionByName(incoming), key, order_col).select(*columns)
-    _write_buckets(with_bucket(merged, key, buckets), staging_path)
-    _write_buckets(spark.read.parquet(staging_path), state_path, dynamic=True)
+    _write_buckets(with_bucket(merged, key, buckets), state_path, dynamic=True)
 
 
 def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:

@@ -151,7 +151,7 @@ def tree_state_stream(spark: SparkSession, source_dir: str, paths: StreamPaths)
     state_path = paths.results
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, "idbase", "record_timestamp", state_path, f"{paths.base}/staging")
+        merge_latest(spark, batch, "idbase", "record_timestamp", state_path)
 
     query = (
         trees.writeStream.queryName("tree_state_stream")
