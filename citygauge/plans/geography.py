@@ -66,7 +66,7 @@ def tree_counts_by_location(trees: DataFrame, districts: DataFrame) -> DataFrame
     domain = K.district_domain(trees.sparkSession, KEY).unionByName(
         trees.sparkSession.createDataFrame([(None,)], f"{KEY} string")
     )
-    joined = domain.join(F.broadcast(counts), on=domain[KEY].eqNullSafe(counts[KEY]), how="left")
+    joined = domain.join(counts, on=domain[KEY].eqNullSafe(counts[KEY]), how="left")
     return joined.select(domain[KEY].alias(KEY), F.coalesce(counts["tree_count"], F.lit(0)).cast("long").alias("tree_count"))
 
 
