@@ -51,13 +51,15 @@ class StreamPaths:
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of one raw table from a landing directory.
 
-    Files are matched by the table's file name (``<table>.parquet``), or by
-    ``<table>*.parquet`` parts when the table is landed in pieces.
+    The path is the glob ``<source_dir>/<table>*.parquet``: it matches a
+    table landed as one file, as a folder of part files, or in numbered
+    pieces, and it is listed again on every trigger so new pieces are picked
+    up.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_completion(query: StreamingQuery) -> None:
