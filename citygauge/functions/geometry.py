@@ -292,13 +292,6 @@ class LambertConformalConic:
             (F.lit(ys) - rho * F.cos(theta)).alias("y"),
         )
 
-    def project_py(self, lon: float, lat: float) -> tuple[float, float]:
-        """Plain-Python twin of :meth:`project`, for checks and small lookups."""
-        iso = self._iso(lat)
-        rho = self.c * math.exp(-self.n * iso)
-        theta = self.n * math.radians(lon - self.origin_lon)
-        return self.false_easting + rho * math.sin(theta), self.y_s - rho * math.cos(theta)
-
 
 # EPSG:2154 (RGF93 / Lambert-93): GRS80 ellipsoid, standard parallels 44N and
 # 49N, origin 3E 46.5N, false easting 700000 m, false northing 6600000 m.

@@ -25,10 +25,6 @@ def densify(domain: DataFrame, aggregate: DataFrame, key: str, fill: dict[str, o
     return joined.na.fill(fill) if fill else joined
 
 
-def count_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One whole row per key: the one with the largest ``order_col``.
 
@@ -72,7 +68,7 @@ def position(order: Sequence[Column], start: int = 1) -> Column:
     return (F.row_number().over(w) - 1 + start).cast("int")
 
 
-def strict_rank(value: Column, order_key: Column | None = None) -> Column:
+def strict_rank(value: Column) -> Column:
     """1 + number of rows with a strictly larger value; NULL values get NULL
     and are not counted (``rank`` over descending values, nulls excluded)."""
     w = Window.partitionBy(value.isNull()).orderBy(value.desc())

@@ -135,11 +135,6 @@ def validate(df: DataFrame, required: list[str], key: list[str]) -> tuple[str |
     return None, problems["rows"]
 
 
-def validation_failure(df: DataFrame, required: list[str], key: list[str]) -> str | None:
-    """First failed check: ``missing_columns``, ``null_key``, ``duplicate_key``."""
-    return validate(df, required, key)[0]
-
-
 def clean_for_publish(name: str, df: DataFrame) -> DataFrame:
     """Re-clean keys before loading: lenient district key, readable geometry."""
     if "arrondissement" in df.columns:
