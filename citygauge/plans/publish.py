@@ -215,27 +215,23 @@ def publish_one(
     spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, processed: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Validate and publish one indicator result; also write its processed CSV.
+    """Write one indicator result, its processed CSV, and publish it if valid.
 
-    Indicator results hold one row per district or per year, so the
-    candidate is kept in memory while it is validated and written: the
-    transform runs once, and a lost block is simply recomputed.  Raises when
-    validation fails; the published table is then untouched.  Returns a
-    reader over the published table.
+    The result is staged once, so the transform runs once.  The processed
+    CSV is always written.  The published table is replaced only when the
+    result passes validation (required columns, key without NULLs or
+    repeats); otherwise the table is left as it was.  Returns the result as
+    computed, read from the staged copy.
     """
-    candidate = df.persist()
-    try:
-        required, key = PUBLISHED_TABLES[name]
-        reason, _ = validate(candidate, required, key)
-        if reason is not None:
-            raise ValueError(f"{name} failed validation: {reason}")
-        if processed:
-            write_processed_csv(candidate, outputs.processed(processed))
-        candidate.write.mode("overwrite").format(fmt).save(outputs.table(name))
+    staged = stage(df, outputs, name, fmt)
+    if processed:
+        write_processed_csv(staged, outputs.processed(processed))
+    required, key = PUBLISHED_TABLES[name]
+    reason, _ = validate(staged, required, key)
+    if reason is None:
+        staged.write.mode("overwrite").format(fmt).save(outputs.table(name))
         _register(spark, name, outputs.table(name), fmt)
-    finally:
-        candidate.unpersist()
-    return spark.read.format(fmt).load(outputs.table(name))
+    return staged
 
 
 def reload_with_drift(spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, fmt: str = "parquet") -> DataFrame:
