@@ -147,11 +147,11 @@ def tree_density_distinct(trees: DataFrame, districts: DataFrame) -> DataFrame:
         "idbase", ts.alias("ts"), K.key_from_label(F.col("arrondissement")).alias(KEY)
     ).distinct()
     latest = triples.groupBy("idbase").agg(F.max("ts").alias("ts"))
+    # Kept rows of one id all carry its latest timestamp, and the triples are
+    # distinct, so (id, key) pairs are already unique: count them directly.
     counts = (
         triples.join(latest, on=["idbase", "ts"], how="left_semi")
         .where(F.col(KEY).isNotNull())
-        .select("idbase", KEY)
-        .distinct()
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("tree_count"))
     )
