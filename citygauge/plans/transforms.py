@@ -137,21 +137,24 @@ def tree_density_distinct(trees: DataFrame, districts: DataFrame) -> DataFrame:
     """Tree density counting each tree once, by its latest records.
 
     A tree counts once for every distinct key given by any of its records
-    with the largest timestamp.  Distinct (id, timestamp, key) triples are
-    reduced map-side first; the latest timestamp per id is then joined back on
+    with the largest timestamp.  Rows are reduced map-side to one entry per
+    (id, timestamp); the latest timestamp per id is then joined back on
     (id, timestamp), so even a heavily revised id spreads over many tasks.
     """
     # NULL timestamps order oldest: map them below every real instant.
     ts = F.coalesce(F.col("record_timestamp"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
-    triples = trees.select(
-        "idbase", ts.alias("ts"), K.key_from_label(F.col("arrondissement")).alias(KEY)
-    ).distinct()
-    latest = triples.groupBy("idbase").agg(F.max("ts").alias("ts"))
-    # Kept rows of one id all carry its latest timestamp, and the triples are
-    # distinct, so (id, key) pairs are already unique: count them directly.
+    # One row per (id, timestamp) with the set of district keys its records
+    # give; a label key is one of the twenty districts or NULL (dropped by
+    # collect_set), so each set holds at most twenty values.
+    per_time = trees.groupBy("idbase", ts.alias("ts")).agg(
+        F.collect_set(K.key_from_label(F.col("arrondissement"))).alias("keys")
+    )
+    latest = per_time.groupBy("idbase").agg(F.max("ts").alias("ts"))
+    # per_time is already partitioned by (id, timestamp), so only the latest
+    # timestamps move for this join.
     counts = (
-        triples.join(latest, on=["idbase", "ts"], how="left_semi")
-        .where(F.col(KEY).isNotNull())
+        per_time.join(latest, on=["idbase", "ts"], how="left_semi")
+        .select(F.explode("keys").alias(KEY))
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("tree_count"))
     )
