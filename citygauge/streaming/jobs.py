@@ -94,31 +94,44 @@ def _results_or(spark: SparkSession, paths: StreamPaths, empty: Callable[[], Dat
     return empty() if df is None else df
 
 
+def _counts_by_cleaned_key(counts: DataFrame, clean, name: str) -> DataFrame:
+    """Running counts per raw value -> counts per cleaned district key."""
+    keyed = counts.select(clean(F.col("__raw")).alias(KEY), "__n").where(F.col(KEY).isNotNull())
+    return keyed.groupBy(KEY).agg(F.sum("__n").cast("long").alias(name))
+
+
 def tree_counts_stream(spark: SparkSession, source_dir: str, districts: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Per-district tree counts kept current while tree rows arrive."""
+    """Per-district tree counts kept current while tree rows arrive.
+
+    The running state is a count per distinct raw label (a few dozen rows,
+    whatever the volume); labels are cleaned to keys when results are written.
+    """
     trees = read_stream(spark, source_dir, "tree_records")
-    keyed = trees.select(K.key_from_label(F.col("arrondissement")).alias(KEY)).where(F.col(KEY).isNotNull())
-    agg = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("tree_count"))
+    agg = trees.groupBy(F.col("arrondissement").alias("__raw")).agg(F.count(F.lit(1)).alias("__n"))
 
     def finish(counts: DataFrame) -> DataFrame:
-        return T.density_from_counts(spark, counts, districts)
+        keyed = _counts_by_cleaned_key(counts, K.key_from_label, "tree_count")
+        return T.density_from_counts(spark, keyed, districts)
 
     run_to_completion(_complete_to_table(agg, paths, finish, "tree_counts_stream"))
-    return _results_or(spark, paths, lambda: finish(spark.createDataFrame([], f"{KEY} string, tree_count bigint")))
+    return _results_or(spark, paths, lambda: finish(spark.createDataFrame([], "__raw string, __n bigint")))
 
 
 def cooling_counts_stream(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
-    """Per-district cooling-site counts kept current while records arrive."""
+    """Per-district cooling-site counts kept current while records arrive.
+
+    The running state is a count per distinct raw district value.
+    """
     cooling = read_stream(spark, source_dir, "cooling_site_records")
-    keyed = cooling.select(K.key_lenient(F.col("fields.arrondissement")).alias(KEY)).where(F.col(KEY).isNotNull())
-    agg = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("cooling_space_count"))
+    agg = cooling.groupBy(F.col("fields.arrondissement").alias("__raw")).agg(F.count(F.lit(1)).alias("__n"))
 
     def finish(counts: DataFrame) -> DataFrame:
-        dense = K.district_domain(spark, KEY).join(F.broadcast(counts), on=KEY, how="left")
+        keyed = _counts_by_cleaned_key(counts, K.key_lenient, "cooling_space_count")
+        dense = K.district_domain(spark, KEY).join(F.broadcast(keyed), on=KEY, how="left")
         return dense.select(KEY, F.coalesce("cooling_space_count", F.lit(0)).cast("long").alias("cooling_space_count"))
 
     run_to_completion(_complete_to_table(agg, paths, finish, "cooling_counts_stream"))
-    return _results_or(spark, paths, lambda: finish(spark.createDataFrame([], f"{KEY} string, cooling_space_count bigint")))
+    return _results_or(spark, paths, lambda: finish(spark.createDataFrame([], "__raw string, __n bigint")))
 
 
 def green_area_stream(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
@@ -186,6 +199,12 @@ def _append_files(df: DataFrame, paths: StreamPaths, name: str, partition_by: li
     return writer.start()
 
 
+P_RECORDS_SCHEMA = (
+    "run_id bigint, dataset string, page_id bigint, start_offset bigint, position int, "
+    "recordid string, record_timestamp timestamp, fields string"
+)
+
+
 def page_records_stream(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
     """Records of every usable landed page, partitioned by dataset."""
     pages = read_stream(spark, source_dir, "api_pages")
@@ -198,12 +217,6 @@ def page_records_stream(spark: SparkSession, source_dir: str, paths: StreamPaths
     return landed.select(*cols)
 
 
-P_RECORDS_SCHEMA = (
-    "run_id bigint, dataset string, page_id bigint, start_offset bigint, position int, "
-    "recordid string, record_timestamp timestamp, fields string"
-)
-
-
 def tree_page_records(records: DataFrame) -> DataFrame:
     """Tree records from pages as typed columns."""
     m = F.from_json(F.col("fields"), "map<string,string>")
