@@ -11,6 +11,7 @@ import json
 import math
 import os
 
+import pandas as pd
 import pytest
 
 from citygauge import jobs
@@ -226,6 +227,12 @@ def test_paged_scan_and_flatten(spark, data):
                     ref.json_text(f.get("nom_ev")), ref.json_text(f.get("adresse_codepostal")),
                     ref.json_text(geom.get("type"))))
     assert_same_rows([tuple(r)[:7] for r in flat], exp)
+    coords = {(r["page_id"], r["position"]): (r["fields"] or {}).get("geom", {}) for r in recs
+              if r["dataset"] == "green-spaces" and isinstance(r["fields"], dict)}
+    for r in flat:
+        geom = coords.get((r["page_id"], r["position"])) or {}
+        expected = geom.get("coordinates") if isinstance(geom, dict) else None
+        assert (None if r["geom_coordinates"] is None else json.loads(r["geom_coordinates"])) == expected
 
 
 def test_page_checks(spark, data):
@@ -281,20 +288,48 @@ def test_append_pages(spark, data):
     assert counts.get("pages", 0) == len(recs)
     assert counts.get("saved", 0) == len(green)
     assert got.where("source = 'saved' and page_id is not null").count() == 0
+    saved = [tuple(r)[2:] for r in got.where("source = 'saved'").collect()]
+    exp = [(rid, ref.get(f, "nsq_espace_vert"), ref.get(f, "adresse_codepostal"), ref.get(f, "geom", "coordinates"))
+           for rid, f in zip(green["recordid"], green["fields"])]
+    assert_same_rows(saved, exp)
 
 
 def test_tree_current_state(spark, data):
     trees = ref.load(data, "tree_records")
     got = jobs.tree_current_state(spark, data)
     assert got.columns == list(trees.columns)
-    latest = trees.groupby("idbase")["record_timestamp"].max()
-    g = got.select("idbase", "record_timestamp").toPandas()
-    assert len(g) == trees["idbase"].nunique()
-    merged = g.set_index("idbase")["record_timestamp"]
-    exp = latest.dt.tz_convert("UTC").dt.tz_localize(None)
-    assert (merged.sort_index().values == exp.sort_index().values).all()
+    rows = got.collect()
+    assert len(rows) == trees["idbase"].nunique()
+
+    def norm(v):
+        v = ref.none(v) if not isinstance(v, dict) else {k: norm(x) for k, x in v.items()}
+        if hasattr(v, "item"):
+            v = v.item()
+        if isinstance(v, float) and v.is_integer():
+            v = int(v)
+        if isinstance(v, pd.Timestamp):
+            v = v.tz_convert("UTC").isoformat()
+        return v
+
+    def key(values):
+        return json.dumps([norm(v) for v in values], default=str, sort_keys=True)
+
+    # The kept row is one whole row of that tree carrying its latest timestamp.
+    latest = {}
+    for rec in trees.to_dict("records"):
+        ts = ref.none(rec["record_timestamp"])
+        order = (ts is not None, ts.value if ts is not None else 0)
+        best = latest.get(rec["idbase"])
+        if best is None or order > best[0]:
+            latest[rec["idbase"]] = (order, {key(rec.values())})
+        elif order == best[0]:
+            best[1].add(key(rec.values()))
+    for r in rows:
+        values = list(r.asDict(recursive=True).values())
+        values[-1] = None if values[-1] is None else pd.Timestamp(values[-1], tz="UTC")
+        assert key(values) in latest[r.idbase][1]
     # Applying the same input again leaves the state unchanged.
-    before = sorted(map(repr, got.collect()))
+    before = sorted(map(repr, rows))
     again = sorted(map(repr, jobs.tree_current_state(spark, data).collect()))
     assert again == before
 
