@@ -31,6 +31,9 @@ from citygauge.sources import pages as P
 from citygauge.sources.raw import SCHEMAS
 
 KEY = "arrondissement"
+# Optional cap on files per micro-batch, so a large backlog is drained in
+# bounded batches rather than one.
+MAX_FILES_CONF = "spark.citygauge.stream.maxFilesPerTrigger"
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,9 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     up.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
+    max_files = max_files or spark.conf.get(MAX_FILES_CONF, None)
     if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 

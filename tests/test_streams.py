@@ -120,3 +120,22 @@ def test_page_streams_resume(spark, root, dirs):
     )
     assert_same_rows(trees, rows(batch_trees))
     assert os.path.isdir(os.path.join(tree_paths.base, "_finished"))
+
+
+def test_backlog_in_bounded_batches(spark, root, dirs):
+    base, parts_dir, landing = dirs
+    data = f"{root}/odd"
+    parts = split_table(data, "tree_records", 5, parts_dir)
+    land(parts, landing)
+    spark.conf.set("spark.citygauge.stream.maxFilesPerTrigger", "2")
+    try:
+        paths = S.StreamPaths(os.path.join(base, "state"))
+        state = rows(S.tree_state_stream(spark, landing, paths))
+    finally:
+        spark.conf.unset("spark.citygauge.stream.maxFilesPerTrigger")
+    expected = T.tree_current_state(RawTables(spark, data).trees()).select(
+        "idbase", "arrondissement", "hauteurenm", "stadedeveloppement", "record_timestamp"
+    )
+    assert_same_rows(state, rows(expected))
+    # Five files at two per batch: three committed micro-batches.
+    assert sorted(os.listdir(os.path.join(paths.checkpoint, "commits")))[-1] == "2"
