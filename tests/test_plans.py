@@ -1,5 +1,6 @@
 """Plan checks: every job stays inside the JVM (no Python UDF in any plan),
-and the flagship scan reads only the column it needs."""
+joins only on keys (no pair-producing joins), and the flagship scan reads
+only the column it needs."""
 
 from __future__ import annotations
 
@@ -28,10 +29,13 @@ def physical(df) -> str:
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_python_in_plan(spark, root, name):
+def test_no_python_or_pair_joins_in_plan(spark, root, name):
     plan = physical(getattr(jobs, name)(spark, f"{root}/sf0.001"))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan, name
+    # Every join is an equi-join: no cartesian product or nested-loop join.
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan, name
 
 
 def test_transforms_stay_in_jvm_and_prune_columns(spark, root):
