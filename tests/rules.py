@@ -12,6 +12,7 @@ import math
 import re
 
 import pandas as pd
+import regex as uregex
 
 KEYS = [f"750{n:02d}" for n in range(1, 21)]
 
@@ -343,10 +344,11 @@ def cooling_counts(cooling):
 
 
 def title(s):
+    """Upper-case the first letter of every run of Unicode letters (\\p{L})."""
     if s is None:
         return None
-    return "".join(t[:1].upper() + t[1:].lower() if t[:1].isalpha() else t
-                   for t in re.findall(r"[^\W\d_]+|[\W\d_]+", s))
+    return "".join(t[:1].upper() + t[1:].lower() if uregex.match(r"\p{L}", t) else t
+                   for t in uregex.findall(r"\p{L}+|\P{L}+", s))
 
 
 def district_dimension(districts):

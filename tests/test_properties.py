@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
+from citygauge.functions import measures as M
 from tests import rules as ref
 
 # CITYGAUGE_EXAMPLES raises the number of generated batches for a deeper run.
@@ -135,3 +136,12 @@ def test_wkt_round_trip(spark, geoms, pad):
         closed = [[ref.closed([[p["x"], p["y"]] for p in r]) for r in poly] for poly in g]
         got = [[[[p["x"], p["y"]] for p in r] for r in poly] for poly in b]
         assert got == closed
+
+
+name_text = st.text(alphabet=st.sampled_from(list("aéÎöß-' 2xZçœΣσ") + ["\u0301"]), max_size=12)
+
+
+@SETTINGS
+@given(names=st.lists(name_text, min_size=1, max_size=40))
+def test_title_case_matches_rule(spark, names):
+    assert run_keys(spark, names, M.title_case) == [ref.title(n) for n in names]
