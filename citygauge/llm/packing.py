@@ -218,8 +218,12 @@ def pack_documents(
     return reduce(DataFrame.union, done).drop("filled", "open")
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The 49k-word vocabulary of ``tokenizer_dir``, or of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the table ``documents`` with the 49k-word vocabulary of ``tokenizer_dir``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
-        return pack_documents(read_table(spark, data_dir, "documents"), file.read())
+    """Pack the table ``documents``."""
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary(tokenizer_dir))
