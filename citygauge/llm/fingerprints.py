@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.llm.storage import read_table, stage
+from citygauge.llm.words import bound
 
 # Sentences are dealt by digest into sketches of about this many, so that long texts have many small ones.
 DIGESTS = 48
@@ -22,10 +23,11 @@ CELLS = 32
 FINGERPRINT_CELLS = 8
 
 CELL = "pmod(xxhash64({key}, {index} div cells), cells) = {index} % cells"
+# The one-element array makes Spark work the digests out once and not for every cell.
 ADDED = f"""
-transform(sequence(0, 3 * cells - 1), i -> aggregate(filter({{side}}, d -> {CELL.format(key="d", index="i")}),
+transform(array({{side}}), own -> transform(sequence(0, 3 * cells - 1), i -> aggregate(filter(own, d -> {CELL.format(key="d", index="i")}),
     named_struct('n', 0, 'digest', 0L, 'check', 0L),
-    (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d, 'check', c.check ^ xxhash64(d, 'check'))))
+    (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d, 'check', c.check ^ xxhash64(d, 'check')))))[0]
 """
 SUBTRACTED = """
 zip_with(one_cells, other_cells, (a, b) -> named_struct('n', a.n - b.n, 'digest', a.digest ^ b.digest, 'check', a.check ^ b.check))
@@ -50,10 +52,10 @@ def sentence_digests(text: Column) -> Column:
 
 def fingerprint(text: Column, digests: str) -> Column:
     """A short sketch as text: the length, then the digests of each cell combined."""
-    cells = F.transform(
+    cells = bound(F.col(digests), lambda own: F.transform(
         F.sequence(F.lit(0), F.lit(FINGERPRINT_CELLS - 1)),
-        lambda n: F.hex(F.aggregate(F.filter(digests, lambda d: F.pmod(d, F.lit(FINGERPRINT_CELLS)) == n), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))),
-    )
+        lambda n: F.hex(F.aggregate(F.filter(own, lambda d: F.pmod(d, F.lit(FINGERPRINT_CELLS)) == n), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))),
+    ))
     return F.concat_ws("-", F.length(text), F.hex(F.xxhash64(text)), F.array_join(cells, "-"))
 
 

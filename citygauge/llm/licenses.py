@@ -50,7 +50,8 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     texts = docs.filter("doc_id is not null").select("doc_id", words(F.col("text")).alias("words")).select("doc_id", shingles("words").alias("shingles"))
     # Places of shared shingles; every window that can hold a notice begins at most a notice before one.
     places = F.filter(F.transform("shingles", lambda s, n: F.when(F.array_contains(wanted, s), n)), lambda n: n.isNotNull())
-    placed = texts.filter(F.arrays_overlap("shingles", wanted)).withColumn("places", places)
+    # No filter here: it would move below the words and split the text anew for every shingle.
+    placed = texts.withColumn("places", places)
     starts = F.array_distinct(F.flatten(F.transform("places", lambda n: F.sequence(F.greatest(n - F.col("size") + 1, F.lit(0)), n))))
     windows = placed.select("doc_id", "shingles", "places", F.explode(sizes).alias("size")).withColumn("starts", starts)
     cut = F.transform("starts", lambda n: F.struct(n.alias("start"), F.slice("shingles", n + 1, F.col("size")).alias("held")))

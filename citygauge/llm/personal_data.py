@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.llm.storage import read_table
+from citygauge.llm.words import bound
 
 # Possessive repeats and the look-behinds change no match; they keep long texts from being searched again and again.
 PATTERNS = {
@@ -67,16 +68,22 @@ def is_valid(kind: str, match: Column) -> Column:
 
 
 def found_spans(kind: str, order: int) -> Column:
-    """Confirmed spans of a kind, from its ``<kind>_found`` matches and the ``<kind>_between`` texts around them."""
+    """Confirmed spans of a kind in the column ``text``."""
+    matches = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)).alias("found")
+    return bound(F.struct(matches, F.split("text", PATTERNS[kind], -1).alias("between")), lambda cut: placed_spans(kind, order, cut))
+
+
+def placed_spans(kind: str, order: int, cut: Column) -> Column:
+    """Spans from a text's matches (``found``) and what stands around them (``between``)."""
 
     def place(state: Column, n: Column) -> Column:
-        match = F.get(f"{kind}_found", n)
-        start = state["end"] + F.length(F.get(f"{kind}_between", n))
+        match = F.get(cut["found"], n)
+        start = state["end"] + F.length(F.get(cut["between"], n))
         end = start + F.length(match)
         return F.struct(end.alias("end"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), match.alias("match")))).alias("spans"))
 
     none = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
-    count = F.size(f"{kind}_found")
+    count = F.size(cut["found"])
     placed = F.when(count > 0, F.aggregate(F.sequence(F.lit(0), count - 1), none, place, lambda state: state["spans"])).otherwise(none["spans"])
 
     def scored(span: Column) -> Column:
@@ -95,16 +102,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Positions count code points.  Null and empty texts have no spans.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pieces = [
-        column
-        for kind, pattern in PATTERNS.items()
-        for column in (
-            F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(f"{kind}_found"),
-            F.split("text", pattern, -1).alias(f"{kind}_between"),
-        )
-    ]
     spans = F.array_sort(F.concat(*[found_spans(kind, order) for order, kind in enumerate(PATTERNS)]))
-    return texts.select("doc_id", "text", *pieces).select("doc_id", spans.alias("spans"))
+    return texts.select("doc_id", spans.alias("spans"))
 
 
 def joined(spans: Column) -> Column:
@@ -114,6 +113,9 @@ def joined(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every text of ``documents``."""
     found = personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -21,3 +22,8 @@ def shingles(words_column: str) -> Column:
     last = F.size(words_column) - SHINGLE_WORDS + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda n: F.xxhash64(F.slice(words_column, n, SHINGLE_WORDS)))
+
+
+def bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of ``value``, which is worked out once however often the function's inner loops use it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
