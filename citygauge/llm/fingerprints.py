@@ -18,8 +18,8 @@ from citygauge.llm.storage import read_table, stage
 from citygauge.llm.words import bound
 
 # Sentences are dealt by digest into sketches of about this many, so that long texts have many small ones.
-DIGESTS = 48
-CELLS = 32
+DIGESTS = 8
+CELLS = 12
 FINGERPRINT_CELLS = 8
 
 CELL = "pmod(xxhash64({key}, {index} div cells), cells) = {index} % cells"
@@ -69,14 +69,12 @@ def differing(pairs: DataFrame) -> DataFrame:
     while True:
         sketched = waiting.withColumn("cells", F.lit(cells))
         sketched = sketched.withColumn("one_cells", F.expr(ADDED.format(side="one"))).withColumn("other_cells", F.expr(ADDED.format(side="other")))
-        peeled = sketched.withColumn("difference", F.expr(SUBTRACTED)).withColumn("peeled", F.expr(PEELED))
-        failed = F.exists("peeled.left", lambda c: (c["n"] != 0) | (c["digest"] != 0))
-        empty = F.array().cast("array<bigint>")
-        again = [F.when(F.col("failed"), F.col(name)).otherwise(empty).alias(name) for name in ("one", "other")]
-        result = peeled.select("pair", F.col("peeled.found").alias("found"), failed.alias("failed"), "one", "other")
-        result = stage(result.select("pair", "found", "failed", *again), "peeled")
-        done.append(result.filter("not failed").select("pair", "found"))
-        waiting = result.filter("failed").select("pair", "one", "other")
+        outcome = bound(F.expr(PEELED), lambda p: F.struct(
+            p["found"].alias("found"), F.exists(p["left"], lambda c: (c["n"] != 0) | (c["digest"] != 0)).alias("failed")
+        ))
+        result = stage(sketched.withColumn("difference", F.expr(SUBTRACTED)).select("pair", "one", "other", outcome.alias("outcome")), "peeled")
+        done.append(result.filter("not outcome.failed").select("pair", F.col("outcome.found").alias("found")))
+        waiting = result.filter("outcome.failed").select("pair", "one", "other")
         if waiting.isEmpty():
             break
         cells *= 2
