@@ -45,8 +45,8 @@ def key_from_label(label: Column) -> Column:
     rest = F.replace(label, F.lit(LABEL_PREFIX), F.lit(""))
     for suffix in LABEL_SUFFIXES:
         rest = F.replace(rest, F.lit(suffix), F.lit(""))
-    # One or two digits worth 1..20, checked by the pattern itself.
-    in_domain = rest.rlike(r"^(0?[1-9]|1[0-9]|20)$")
+    # One or two digits worth 1..20.  Unlike $, \z does not pass a final line break.
+    in_domain = rest.rlike(r"^(0?[1-9]|1[0-9]|20)\z")
     return F.when(in_domain, F.concat(F.lit("750"), F.lpad(rest, 2, "0")))
 
 

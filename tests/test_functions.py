@@ -161,3 +161,8 @@ def test_fixed_decimals(spark):
     got = one_col(spark, [3.2274, 0.0, 1597.169487, 12.0], lambda c: M.fixed_decimals(c, 2), "double")
     assert got == ["3.23", "0.00", "1597.17", "12.00"]
     assert math.isclose(float(got[2]), 1597.17)
+
+
+def test_label_key_rejects_final_line_breaks(spark):
+    labels = ["7\n", "12\r", "PARIS 12E ARRDT\n", "7\r\n", "7"]
+    assert one_col(spark, labels, K.key_from_label) == [None, None, None, None, "75007"]
