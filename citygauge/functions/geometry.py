@@ -103,16 +103,23 @@ def _nesting_depth(text: Column) -> Column:
 # Parsing coordinate text
 # --------------------------------------------------------------------------
 
+def _single_value(text: Column) -> Column:
+    """``text`` if it is one whole JSON value, else NULL: ``from_json`` ignores what follows the first value."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))
+    return F.when(F.from_json(wrapped, "struct<end:int>")["end"] == 1, text)
+
+
 def with_geometry(df: DataFrame, text_col: str, out_col: str, rings: str = "parts") -> DataFrame:
     """Add ``out_col`` (geometry or NULL) parsed from the JSON text column.
 
     ``rings`` is ``'parts'`` or ``'geojson'`` (see the module docstring).
     Work is staged so each JSON text is decoded exactly once per level.
     """
+    staged = df.withColumn("__json", _single_value(F.col(text_col)))
     if rings == "parts":
-        return _with_parts(df, text_col, out_col)
+        return _with_parts(staged, "__json", out_col).drop("__json")
     if rings == "geojson":
-        return _with_geojson(df, text_col, out_col)
+        return _with_geojson(staged, "__json", out_col).drop("__json")
     raise ValueError(f"unknown ring rule: {rings!r}")
 
 
@@ -430,9 +437,9 @@ _PAIR_RE = rf"^\s*{_NUM}\s+{_NUM}\s*$"
 _RING_TEXT = r"\([^()]*\)"
 # Skeletons: rings replaced by R, then polygons by P.  Repetition happens on
 # the short skeleton only, never once per coordinate.
-_POLY_SKELETON = r"\(\s*R(?:\s*,\s*R)*\s*\)"
-_POLYGON_RE = r"(?i)^\s*POLYGON\s*\(\s*R(?:\s*,\s*R)*\s*\)\s*$"
-_MULTI_RE = r"(?i)^\s*MULTIPOLYGON\s*\(\s*P(?:\s*,\s*P)*\s*\)\s*$"
+_POLY_SKELETON = r"\(\s*R(?:\s*,\s*R)*+\s*\)"
+_POLYGON_RE = r"(?i)^\s*POLYGON\s*\(\s*R(?:\s*,\s*R)*+\s*\)\s*$"
+_MULTI_RE = r"(?i)^\s*MULTIPOLYGON\s*\(\s*P(?:\s*,\s*P)*+\s*\)\s*$"
 
 
 def _pairs_ok(text: Column, minimum: int = 1) -> Column:
@@ -461,7 +468,7 @@ def geometry_from_wkt(text: Column) -> Column:
     rings_skeleton = F.regexp_replace(text, _RING_TEXT, "R")
     polys_skeleton = F.regexp_replace(rings_skeleton, _POLY_SKELETON, "P")
     rings_ok = F.forall(_ring_texts(text), lambda r: _pairs_ok(r, 3))
-    polygons = F.regexp_extract_all(text, F.lit(r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)"), 1)
+    polygons = F.regexp_extract_all(text, F.lit(r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*+)\s*\)"), 1)
     def as_rings(t: Column) -> Column:
         return F.transform(_ring_texts(t), _pairs_to_ring)
 

@@ -295,7 +295,7 @@ def schema_drift_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the tree density table, recreating it if its columns changed."""
     raw = _raw(spark, data_dir)
     return Pub.reload_with_drift(
-        spark, T.tree_density(raw.trees(), raw.districts()), "tree_density_loaded", _outputs(spark, data_dir)
+        spark, T.tree_density(raw.trees(), raw.districts()), "tree_density_loaded", "arrondissement", _outputs(spark, data_dir)
     )
 
 

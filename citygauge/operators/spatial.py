@@ -27,8 +27,10 @@ BAND_DEGREES = 0.002
 
 def _band(v: Column, size: float) -> Column:
     # Division and floor are monotonic, so an edge whose latitude range holds
-    # a point's latitude always spans the point's band.
-    return F.floor(v / F.lit(size)).cast("long")
+    # a point's latitude always spans the point's band.  Values off the globe
+    # fall into the outermost bands, so a stray point doesn't span millions.
+    inside = F.greatest(F.least(v, F.lit(90.0)), F.lit(-90.0))
+    return F.floor(inside / F.lit(size)).cast("long")
 
 
 def shape_bands(shapes: DataFrame, key: str, geometry: str, size: float = BAND_DEGREES) -> DataFrame:

@@ -16,9 +16,9 @@ from citygauge.operators.tables import densify
 
 KEY = "arrondissement"
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps three
+# Relative standard deviation of the distinct-count sketch: 0.5% keeps six
 # standard deviations within 3% of the exact count.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 

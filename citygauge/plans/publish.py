@@ -46,14 +46,16 @@ class Outputs:
 
         The root is ``spark.citygauge.output.dir`` if set, else ``citygauge``
         under the warehouse directory.  Stream checkpoints go under the
-        cluster's ``spark.checkpoint.dir`` when it is set.  ``scope`` (the
+        cluster's ``spark.checkpoint.dir`` when it is set; the setting itself
+        is read, because the context's own checkpoint folder is a new one in
+        every application and a stream could not resume from it.  ``scope`` (the
         input directory) gives every input its own namespace, so state kept
         for one input never mixes with another's.
         """
         root = spark.conf.get(OUTPUT_DIR_CONF, None)
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/citygauge"
-        cp = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        cp = spark.conf.get("spark.checkpoint.dir", None)
         cp_root = (cp.rstrip("/") + "/citygauge") if cp else root.rstrip("/") + "/_checkpoints"
         root = root.rstrip("/")
         if scope:
@@ -234,11 +236,15 @@ def publish_one(
     return staged
 
 
-def reload_with_drift(spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, fmt: str = "parquet") -> DataFrame:
+def reload_with_drift(
+    spark: SparkSession, df: DataFrame, name: str, key: str, outputs: Outputs, fmt: str = "parquet"
+) -> DataFrame:
     """Load rows into a table, recreating it when its column names changed.
 
-    The existing table is appended to by column name when the names match;
-    otherwise (or when it does not exist) it is recreated from the input.
+    When the column names match, the rows join the existing ones by column
+    name and replace those with the same ``key``, so loading twice repeats
+    nothing.  Otherwise (or when the table does not exist) it is recreated
+    from the input.
     Returns one row: table, action, columns and rows held afterwards.
     """
     target = outputs.table(name)
@@ -250,7 +256,9 @@ def reload_with_drift(spark: SparkSession, df: DataFrame, name: str, outputs: Ou
     else:
         action = "recreated"
     if action == "appended":
-        df.select(*old.columns).write.mode("append").format(fmt).save(target)
+        kept = old.join(df.select(key).distinct(), key, "left_anti").select(*old.columns)
+        merged = stage(kept.unionByName(df.select(*old.columns)), outputs, name, fmt)
+        merged.write.mode("overwrite").format(fmt).save(target)
     else:
         df.write.mode("overwrite").format(fmt).save(target)
     after = spark.read.format(fmt).load(target)

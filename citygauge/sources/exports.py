@@ -35,19 +35,19 @@ class Dialect:
 
     @property
     def quoted(self) -> str:
-        # Quoted text as an unrolled loop (runs of non-quotes separated by
-        # doubled quotes), so the JVM regex engine never recurses per character.
+        # Runs of non-quotes separated by doubled quotes.  Possessive repeats
+        # keep the JVM regex engine from recursing once per repeat.
         q = re.escape(self.quote)
-        return f"{q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}"
+        return f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}"
 
     @property
     def cell(self) -> str:
-        # One cell after its separator: a padded quoted cell that ends at a
-        # separator or the line end, or else any run of non-separators.  Lines
-        # get a leading separator, so every match consumes one and empty
+        # One cell after its separator: plain text and quoted stretches, which
+        # may hold separators.  A quote that is never closed is plain text.
+        # Lines get a leading separator, so every match consumes one and empty
         # cells are kept.
-        s = re.escape(self.sep)
-        return f"{s}( *{self.quoted} *(?={s}|$)|[^{s}]*)"
+        s, q = re.escape(self.sep), re.escape(self.quote)
+        return f"{s}((?:[^{s}{q}]++|{q}[^{q}]*+{q}|{q})*+)"
 
 
 SEMICOLON = Dialect()
