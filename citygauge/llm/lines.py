@@ -11,6 +11,8 @@ from citygauge.llm.storage import read_table
 BOILERPLATE_RATIO = 0.02
 # and at least this many pages do: on a small site a single page is a large share.
 LEAST_PAGES = 5
+# Each site's pages meet its boilerplate in this many parts, so that one site with most pages doesn't fill one task.
+SITE_PARTS = 64
 
 
 def line_hash(line):
@@ -52,10 +54,12 @@ def drop_boilerplate(
     """
     site = F.coalesce(F.concat(F.lit("="), F.col(site_column).cast("string")), F.lit(""))
     found = boilerplate_lines(docs.select(site.alias("site"), F.col(text_column).alias("text")), ratio, least_pages)
-    found = found.select(F.col("site").alias("_boilerplate_site"), F.col("boilerplate").alias("_boilerplate"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("_boilerplate_part")
+    found = found.select(F.col("site").alias("_boilerplate_site"), F.col("boilerplate").alias("_boilerplate"), parts)
+    part = F.pmod(F.xxhash64(text_column), F.lit(SITE_PARTS))
     kept = F.filter(F.split(text_column, "\n"), lambda line: ~F.array_contains("_boilerplate", line_hash(line)))
     text = F.when(F.col("_boilerplate").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(found, site == F.col("_boilerplate_site"), "left")
+    joined = docs.join(found, (site == F.col("_boilerplate_site")) & (part == F.col("_boilerplate_part")), "left")
     return joined.withColumn(text_column, text).select(docs.columns)
 
 
