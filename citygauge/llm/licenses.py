@@ -1,17 +1,20 @@
 """Find license notices in texts.
 
-Windows as long as a notice slide over each text that shares a shingle with
-one.  MinHash bands retrieve the notices that a window resembles, and the
-share of a notice's shingles that the window holds decides.
+Windows as long as a notice slide over each text, and the share of a notice's
+shingles that a window holds decides.  A window's count changes only where a
+shared shingle enters or leaves it, so running sums over those places give the
+counts of all windows, also for licenses of thousands of words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.llm.storage import read_table, stage
-from citygauge.llm.words import SHINGLE_WORDS, shingles, words
+from citygauge.llm.words import SHINGLE_WORDS, bound
 
 # The customary short notices of common licenses.
 NOTICES = {
@@ -23,50 +26,124 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# What files under the GNU licenses say at their top.
+GNU_HEADER = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License "
+    "as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version. "
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details."
+)
+GNU_LICENSES = {
+    "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "AGPL-3.0": ("Affero ", "3"),
+    "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"),
+}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+    'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+    "See the License for the specific language governing permissions and limitations under the License."
+)
+# Whole licenses, as <license>.txt; <license>.holder.txt is the wording that names the copyright holder.
+TEXTS = Path(__file__).parent / "license_texts"
 CONTAINED_PERCENT = 75
-# One hash per band: of 16 bands at least one agrees with a chance of 0.99998 at a similarity of 0.5.
-BANDS = 16
 
 
-def band_keys(column: str):
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(column, lambda s: F.xxhash64(s, band))))
+def known_notices() -> list[tuple[str, str]]:
+    """(license, text) of all notices, file headers and whole licenses."""
+    known = [*NOTICES.items(), ("Apache-2.0", APACHE_HEADER)]
+    for name, (kind, version) in GNU_LICENSES.items():
+        known += [(name, GNU_HEADER.format(work=work, kind=kind, version=version)) for work in ("program", "library")]
+        known.append((name, f"This work is licensed under the GNU {kind}General Public License, version {version}."))
+    for sign, name in CREATIVE_COMMONS.items():
+        known.append((f"CC-{sign}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License."))
+        known.append((f"CC-{sign}-4.0", f"Licensed under CC {sign} 4.0."))
+    known += [("MIT", f"{verb} under the {terms}MIT License.") for verb in ("Licensed", "Released", "Distributed", "Available") for terms in ("", "terms of the ")]
+    known += [(path.stem.removesuffix(".holder"), path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    return list(dict.fromkeys(known))
+
+
+def text_shingles(text: Column) -> Column:
+    """Hashes of all runs of five words; signs other than letters and digits only part words."""
+    def runs(own: Column) -> Column:
+        last = F.size(own) - SHINGLE_WORDS
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        # Single words are read in place; a slice would copy the whole text for every shingle.
+        return F.transform(starts, lambda n: F.xxhash64(*[F.get(own, n + k) for k in range(SHINGLE_WORDS)]))
+
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    return bound(F.transform(F.filter(parts, lambda word: word != ""), lambda word: F.xxhash64(word)), runs)
+
+
+def notice_shingles(notices: DataFrame) -> DataFrame:
+    """(notice, license, size, width, shingle): the distinct shingles of each notice, their number and the number of all."""
+    def entries(every: Column) -> Column:
+        return bound(F.array_distinct(every), lambda own: F.transform(own, lambda s: F.struct(F.size(own).alias("size"), F.size(every).alias("width"), s.alias("shingle"))))
+
+    return notices.select("notice", "license", F.explode(bound(text_shingles(F.col("text")), entries)).alias("entry")).select("notice", "license", "entry.*")
+
 
+def shared_places(texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """(row, doc_id, notice, license, size, width, place, shingle): where a text has a shingle of a notice."""
+    placed = texts.select("row", "doc_id", F.posexplode(text_shingles(F.col("text"))).alias("place", "shingle"))
+    return placed.join(F.broadcast(templates), "shingle")
 
-def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """(doc_id, license, containment, start): the best place of every notice that a document holds.
 
-    ``start`` counts words from 0.  Null and short texts hold no notice.  Rows
-    without an id are not searched; rows that share one are one document.
-    Notices have at least five words.
+def best_windows(places: DataFrame) -> DataFrame:
+    """(row, doc_id, notice, license, size, width, start, held) of every place that holds enough of a notice.
+
+    ``held`` counts the notice's distinct shingles in the window that begins at
+    ``start``.  Of overlapping windows the fullest one stays.
     """
-    spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices.items()), "license string, text string").select("license", words(F.col("text")).alias("words"))
-    templates = templates.select("license", F.size("words").alias("n_words"), shingles("words").alias("of_notice"))
-    templates = stage(templates.withColumn("keys", band_keys("of_notice")).coalesce(1), "notices")
-    known = templates.collect()  # as many rows as there are notices
-    wanted = F.lit([s for row in known for s in row.of_notice])
-    sizes = F.lit(sorted({row.n_words - SHINGLE_WORDS + 1 for row in known}))
-
-    texts = docs.filter("doc_id is not null").select("doc_id", words(F.col("text")).alias("words")).select("doc_id", shingles("words").alias("shingles"))
-    # Places of shared shingles; every window that can hold a notice begins at most a notice before one.
-    places = F.filter(F.transform("shingles", lambda s, n: F.when(F.array_contains(wanted, s), n)), lambda n: n.isNotNull())
-    # No filter here: it would move below the words and split the text anew for every shingle.
-    placed = texts.withColumn("places", places)
-    starts = F.array_distinct(F.flatten(F.transform("places", lambda n: F.sequence(F.greatest(n - F.col("size") + 1, F.lit(0)), n))))
-    windows = placed.select("doc_id", "shingles", "places", F.explode(sizes).alias("size")).withColumn("starts", starts)
-    cut = F.transform("starts", lambda n: F.struct(n.alias("start"), F.slice("shingles", n + 1, F.col("size")).alias("held")))
-    windows = windows.select("doc_id", "size", F.explode(cut).alias("w")).select("doc_id", "size", "w.*")
-    banded = windows.select("doc_id", "size", "start", "held", F.posexplode(band_keys("held")).alias("band", "key"))
-    notice_bands = templates.select(
-        "license", "of_notice", (F.col("n_words") - SHINGLE_WORDS + 1).alias("size"), F.posexplode("keys").alias("band", "key")
-    )
-    containment = F.size(F.array_intersect("held", "of_notice")) / F.size(F.array_distinct("of_notice"))
+    notice = Window.partitionBy("row", "notice")
+    # A shingle counts for the windows that hold this place and not the one before with the same shingle.
+    first = F.greatest(F.coalesce("previous", F.lit(-1)), F.col("place") - F.col("width"), F.lit(-1)) + 1
+    places = places.withColumn("previous", F.lag("place").over(Window.partitionBy("row", "notice", "shingle").orderBy("place")))
+    steps = F.explode(F.array(F.struct(first.alias("at"), F.lit(1).alias("change")), F.struct((F.col("place") + 1).alias("at"), F.lit(-1).alias("change"))))
+    changes = places.select("row", "doc_id", "notice", "license", "size", "width", steps.alias("step")).select("*", "step.*").drop("step")
+    held = F.sum("change").over(notice.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    windows = changes.withColumn("held", held).filter("change = -1").withColumn("start", F.col("at") - 1).drop("at", "change")
+    enough = 100 * F.col("held") >= CONTAINED_PERCENT * F.col("size")
+    apart = F.col("start") - F.lag("start").over(notice.orderBy("start")) >= F.col("width")
+    windows = windows.withColumn("breaks", (~enough | F.coalesce(apart, F.lit(False))).cast("int"))
+    windows = windows.withColumn("island", F.sum("breaks").over(notice.orderBy("start"))).filter(enough)
+    return windows.groupBy("row", "doc_id", "notice", "license", "size", "width", "island").agg(
+        F.max(F.struct("held", (-F.col("start")).alias("before"))).alias("best")
+    ).select("row", "doc_id", "notice", "license", "size", "width", "best.held", (-F.col("best.before")).alias("start"))
+
+
+def without_overlaps(matches: Column) -> Column:
+    """Of overlapping matches the one that explains most of the text: licenses share sentences, and whole ones quote short notices."""
+    def add(kept: Column, match: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["start"] < match["end"]) & (match["start"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(match)))
+
+    return bound(F.array_sort(matches), lambda m: F.aggregate(m, F.slice(m, 1, 0), add))
+
+
+def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(doc_id, license, containment, start): the best place of every license that a document names or holds.
+
+    ``notices`` has (license, text) and defaults to ``known_notices()``; texts
+    have at least five words.  ``start`` counts words from 0.  Null and short
+    texts hold no notice.  Rows without an id are not searched; rows that share
+    one are one document.
+    """
+    templates = docs.sparkSession.createDataFrame([(n, *notice) for n, notice in enumerate(notices or known_notices())], "notice int, license string, text string")
+    templates = stage(notice_shingles(templates).coalesce(1), "notices")
+    texts = docs.filter("doc_id is not null").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    places = stage(shared_places(texts, templates), "license_places")
+    found = best_windows(places)
+    inside = places.select("row", "notice", "place")
+    ends = found.join(inside, ["row", "notice"]).filter("place >= start and place < start + width")
+    ends = ends.groupBy("row", "doc_id", "notice", "license", "size", "held", "start").agg((F.max("place") + SHINGLE_WORDS).alias("end"))
+    match = F.struct((F.col("size") - 2 * F.col("held")).alias("lacking"), "license", "start", "end", (F.col("held") / F.col("size")).alias("containment"))
+    matches = ends.groupBy("row", "doc_id").agg(F.collect_list(match).alias("matches"))
     return (
-        banded.join(F.broadcast(notice_bands), ["size", "band", "key"])
-        .select("doc_id", "license", "start", containment.alias("containment"))
-        .filter(100 * F.col("containment") >= CONTAINED_PERCENT)
-        .groupBy("doc_id", "license")
-        .agg(F.max(F.struct("containment", (-F.col("start")).alias("before"))).alias("best"))
+        matches.select("doc_id", F.explode(without_overlaps(F.col("matches"))).alias("m"))
+        .groupBy("doc_id", "m.license")
+        .agg(F.max(F.struct("m.containment", (-F.col("m.start")).alias("before"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.before")).alias("start"))
     )
 
