@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from citygauge.llm.storage import read_table
 
 # A line is boilerplate when more than this share of its site's pages hold it,
-BOILERPLATE_RATIO = 0.02
-# and at least this many pages do: on a small site a single page is a large share.
-LEAST_PAGES = 5
+BOILERPLATE_RATIO = 0.05
+# and at least this many different pages do: a line of a single page is not shared.
+LEAST_PAGES = 2
 # Each site's pages meet its boilerplate in this many parts, so that one site with most pages doesn't fill one task.
 SITE_PARTS = 64
 
