@@ -46,5 +46,13 @@ def test_checksums_and_context_decide(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["local_phone"], 3: []}
 
 
+def test_words_after_an_account_number_do_not_hide_it(spark):
+    # Specimen account numbers in made-up sentences.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68539007547034", "NO93 8601 1117 947"]
+    docs = spark.createDataFrame([(n, f"pay {number} {after}") for n, (number, after) in enumerate(zip(numbers, ["BIC CAIXESBB", "EUR 20", "EUR", "NOK"]))], "doc_id long, text string")
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in personal_data(docs).collect()}
+    assert spans == {n: [(4, 4 + len(number))] for n, number in enumerate(numbers)}
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
