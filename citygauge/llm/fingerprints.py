@@ -4,7 +4,7 @@ A sketch is an invertible Bloom lookup table: every sentence digest is added
 to one cell in each of three tables.  Subtracting two sketches cancels what
 the texts share.  Cells left with a single digest give it away, and taking it
 out of its other cells uncovers more, until all differences are known.  Where
-that fails, the sketch is made again with twice the cells.
+too much differs for that, the digests are dealt into several sketches.
 """
 
 from __future__ import annotations
@@ -17,30 +17,38 @@ from pyspark.sql import functions as F
 from citygauge.llm.storage import read_table, stage
 from citygauge.llm.words import bound
 
-# Sentences are dealt by digest into sketches of about this many, so that long texts have many small ones.
-DIGESTS = 8
+# Cells in each of a sketch's three tables: enough for about 25 differing sentences.
 CELLS = 12
-FINGERPRINT_CELLS = 8
-
-CELL = "pmod(xxhash64({key}, {index} div cells), cells) = {index} % cells"
-# The one-element array makes Spark work the digests out once and not for every cell.
-ADDED = f"""
-transform(array({{side}}), own -> transform(sequence(0, 3 * cells - 1), i -> aggregate(filter(own, d -> {CELL.format(key="d", index="i")}),
-    named_struct('n', 0, 'digest', 0L, 'check', 0L),
-    (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d, 'check', c.check ^ xxhash64(d, 'check')))))[0]
+# A comparison that fails is made again with its digests dealt into sketches of about this many.
+DIGESTS = 16
+
+FOUND = "array<struct<n:int,digest:bigint>>"
+PLACED = "array<struct<n:int,digest:bigint,check:bigint,one:bigint,two:bigint,three:bigint>>"
+# A digest's check and its cell in each table.
+PLACES = f"""
+'digest', {{digest}}, 'check', xxhash64({{digest}}, 'check'), 'one', pmod(xxhash64({{digest}}, 0), {CELLS}L),
+'two', {CELLS} + pmod(xxhash64({{digest}}, 1), {CELLS}L), 'three', {2 * CELLS} + pmod(xxhash64({{digest}}, 2), {CELLS}L)
+"""
+# The one-element arrays make Spark work out the digests and their cells once and not for every cell.
+SKETCH = f"""
+transform(array(transform({{digests}}, d -> named_struct({PLACES.format(digest="d")}))),
+    own -> transform(sequence(0, {3 * CELLS - 1}), i -> aggregate(filter(own, d -> d.one = i or d.two = i or d.three = i),
+        named_struct('n', 0, 'digest', 0L, 'check', 0L),
+        (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check))))[0]
 """
 SUBTRACTED = """
 zip_with(one_cells, other_cells, (a, b) -> named_struct('n', a.n - b.n, 'digest', a.digest ^ b.digest, 'check', a.check ^ b.check))
 """
 # Odd steps read the cells that hold one digest, even steps take those digests out everywhere.
 PEELED = f"""
-aggregate(sequence(1, 40), named_struct('left', difference, 'single', cast(array() as array<struct<n:int,digest:bigint>>), 'found', 0),
-    (s, step) -> if(step % 2 = 1,
-        named_struct('left', s.left, 'single', array_distinct(transform(
-            filter(s.left, c -> abs(c.n) = 1 and xxhash64(c.digest, 'check') = c.check), c -> named_struct('n', c.n, 'digest', c.digest))), 'found', s.found),
-        named_struct('left', if(size(s.single) = 0, s.left, transform(s.left, (cell, i) -> aggregate(filter(s.single, d -> {CELL.format(key="d.digest", index="i")}), cell,
-            (c, d) -> named_struct('n', c.n - d.n, 'digest', c.digest ^ d.digest, 'check', c.check ^ xxhash64(d.digest, 'check'))))),
-            'single', cast(array() as array<struct<n:int,digest:bigint>>), 'found', s.found + size(s.single))))
+aggregate(sequence(1, 40), named_struct('left', difference, 'single', cast(array() as {PLACED}), 'found', cast(array() as {FOUND}), 'going', true),
+    (s, step) -> if(not s.going, s, if(step % 2 = 1,
+        named_struct('left', s.left, 'single', transform(array_distinct(transform(
+            filter(s.left, c -> abs(c.n) = 1 and xxhash64(c.digest, 'check') = c.check), c -> named_struct('n', c.n, 'digest', c.digest))),
+            d -> named_struct('n', d.n, {PLACES.format(digest="d.digest")})), 'found', s.found, 'going', true),
+        named_struct('left', if(size(s.single) = 0, s.left, transform(s.left, (cell, i) -> aggregate(filter(s.single, d -> d.one = i or d.two = i or d.three = i), cell,
+            (c, d) -> named_struct('n', c.n - d.n, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))),
+            'single', cast(array() as {PLACED}), 'found', concat(s.found, transform(s.single, d -> named_struct('n', d.n, 'digest', d.digest))), 'going', size(s.single) > 0))))
 """
 
 
@@ -50,35 +58,42 @@ def sentence_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
 
 
+def sketch(digests: str) -> Column:
+    """The cells (n, digest, check) of an array of distinct digests."""
+    return F.expr(SKETCH.format(digests=digests))
+
+
 def fingerprint(text: Column, digests: str) -> Column:
-    """A short sketch as text: the length, then the digests of each cell combined."""
-    cells = bound(F.col(digests), lambda own: F.transform(
-        F.sequence(F.lit(0), F.lit(FINGERPRINT_CELLS - 1)),
-        lambda n: F.hex(F.aggregate(F.filter(own, lambda d: F.pmod(d, F.lit(FINGERPRINT_CELLS)) == n), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))),
-    ))
-    return F.concat_ws("-", F.length(text), F.hex(F.xxhash64(text)), F.array_join(cells, "-"))
+    """The length and hash of a text and the cells of its sentences.  Any two fingerprints can be subtracted."""
+    return F.struct(F.length(text).alias("n_chars"), F.xxhash64(text).alias("hash"), sketch(digests).alias("cells"))
 
 
 def differing(pairs: DataFrame) -> DataFrame:
-    """(pair, differing): how many digests only one of the arrays ``one`` and ``other`` holds."""
-    groups = F.ceil((F.size("one") + F.size("other") + 1) / (2 * DIGESTS)).cast("int")
-    dealt = pairs.withColumn("groups", groups).select("pair", "one", "other", "groups", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
-    own = lambda name: F.filter(name, lambda d: F.pmod(F.xxhash64(d), F.col("groups")) == F.col("part")).alias(name)
-    waiting = dealt.select("pair", own("one"), own("other"))
-    done, cells = [], CELLS
+    """(pair, differing): the digests that only one side holds, with n = 1 for those of ``one`` and -1 for those of ``other``.
+
+    ``pairs`` has pair, the digests ``one`` and ``other`` and their sketches
+    ``one_cells`` and ``other_cells``.  The digests are looked at only where
+    the sketches are too small for the difference.
+    """
+    done, depth = [], 0
     while True:
-        sketched = waiting.withColumn("cells", F.lit(cells))
-        sketched = sketched.withColumn("one_cells", F.expr(ADDED.format(side="one"))).withColumn("other_cells", F.expr(ADDED.format(side="other")))
         outcome = bound(F.expr(PEELED), lambda p: F.struct(
             p["found"].alias("found"), F.exists(p["left"], lambda c: (c["n"] != 0) | (c["digest"] != 0)).alias("failed")
         ))
-        result = stage(sketched.withColumn("difference", F.expr(SUBTRACTED)).select("pair", "one", "other", outcome.alias("outcome")), "peeled")
-        done.append(result.filter("not outcome.failed").select("pair", F.col("outcome.found").alias("found")))
-        waiting = result.filter("outcome.failed").select("pair", "one", "other")
-        if waiting.isEmpty():
+        result = stage(pairs.withColumn("difference", F.expr(SUBTRACTED)).select("pair", "one", "other", outcome.alias("outcome")), "peeled")
+        done.append(result.filter("not outcome.failed").select("pair", "outcome.found"))
+        failed = result.filter("outcome.failed")
+        if failed.isEmpty():
             break
-        cells *= 2
-    return reduce(DataFrame.union, done).groupBy("pair").agg(F.sum("found").alias("differing"))
+        depth += 1
+        parts = F.greatest(F.ceil((F.size("one") + F.size("other")) / DIGESTS), F.lit(2))
+        marked = lambda name, n: F.transform(name, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
+        sides = F.concat(marked("one", 1), marked("other", -1))
+        part = F.pmod(F.xxhash64("side.digest", F.lit(f"part {depth}")), F.col("parts")).alias("part")
+        side = lambda n: F.collect_list(F.when(F.col("side.n") == n, F.col("side.digest")))
+        dealt = failed.select("pair", parts.alias("parts"), F.explode(sides).alias("side")).groupBy("pair", part).agg(side(1).alias("one"), side(-1).alias("other"))
+        pairs = dealt.withColumn("one_cells", sketch("one")).withColumn("other_cells", sketch("other"))
+    return reduce(DataFrame.union, done).groupBy("pair").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("differing"))
 
 
 def following_ids(docs: DataFrame) -> DataFrame:
@@ -99,7 +114,9 @@ def compare_versions(docs: DataFrame) -> DataFrame:
 
     The edit replaces the second half of a text by the beginning of the next
     document's.  Likeness is the share of sentences in common, 1 for two empty
-    texts.  Null texts count as empty.  Of rows that share an id, the smallest
+    texts.  ``edited_differing`` and ``next_differing`` list the digests of the
+    other sentences: n is 1 for those only the text holds, -1 for those only the
+    edited version or the next text holds.  Null texts count as empty.  Of rows that share an id, the smallest
     text is the one that others see as next; rows without an id have an empty
     next text.
     """
@@ -115,20 +132,27 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     sketched = stage(both.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text"), "text_digests").alias("fingerprint"), fingerprint(F.col("edited"), "edited_digests").alias("edited_fingerprint"),
-        "text_digests", "edited_digests", "next_text_digests",
+        sketch("next_text_digests").alias("next_cells"), "text_digests", "edited_digests", "next_text_digests",
     ), "fingerprints")
-    others = F.explode(F.array(*[F.struct(F.lit(n).alias("of"), F.col(name).alias("other")) for n, name in enumerate(("edited_digests", "next_text_digests"))]))
-    pairs = sketched.select("row", F.col("text_digests").alias("one"), others.alias("o")).select(F.struct("row", "o.of").alias("pair"), "one", "o.other")
-    found = differing(pairs).groupBy("pair.row").agg(*[F.max(F.when(F.col("pair.of") == n, F.col("differing"))).alias(f"differing_{n}") for n in (0, 1)])
+    others = F.explode(F.array(
+        F.struct(F.lit(0).alias("of"), F.col("edited_digests").alias("other"), F.col("edited_fingerprint.cells").alias("other_cells")),
+        F.struct(F.lit(1).alias("of"), F.col("next_text_digests").alias("other"), F.col("next_cells").alias("other_cells")),
+    ))
+    pairs = sketched.select("row", F.col("text_digests").alias("one"), F.col("fingerprint.cells").alias("one_cells"), others.alias("o"))
+    pairs = pairs.select(F.struct("row", "o.of").alias("pair"), "one", "one_cells", "o.other", "o.other_cells")
+    found = differing(pairs).groupBy("pair.row").agg(*[
+        F.max(F.when(F.col("pair.of") == n, F.col("differing"))).alias(name) for n, name in enumerate(("edited_differing", "next_differing"))
+    ])
 
-    def likeness(other: str, count: str) -> Column:
+    def likeness(other: str, found: str) -> Column:
         # Of a + b sentences, those in common count twice and the differing ones once.
         total = F.size("text_digests") + F.size(other)
-        return F.when(total == 0, 1.0).otherwise((total - F.col(count)) / (total + F.col(count)))
+        return F.when(total == 0, 1.0).otherwise((total - F.size(found)) / (total + F.size(found)))
 
     return sketched.join(found, "row").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness("edited_digests", "differing_0").alias("near_edited"), likeness("next_text_digests", "differing_1").alias("near_next"),
+        likeness("edited_digests", "edited_differing").alias("near_edited"), likeness("next_text_digests", "next_differing").alias("near_next"),
+        "edited_differing", "next_differing",
     )
 
 

@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 
-from citygauge.llm.fingerprints import compare_versions
+from pyspark.sql import functions as F
+
+from citygauge.llm.fingerprints import CELLS, compare_versions
 
 
 def sentences(text):
@@ -36,6 +38,16 @@ def test_likeness_is_the_share_of_common_sentences(spark):
         assert (row.fingerprint == row.edited_fingerprint) == (text == edited)
 
 
+def test_differing_sentences_are_returned_with_their_side(spark):
+    lines = [[f"line {n}" for n in range(40)], [f"line {n}" for n in range(3, 45)], [f"other {n}" for n in range(400)]]
+    digest = {r.line: r.digest for r in spark.createDataFrame([(x,) for x in {x for text in lines for x in text}], "line string").select("line", F.xxhash64("line").alias("digest")).collect()}
+    docs = spark.createDataFrame([(n, "\n".join(text)) for n, text in enumerate(lines)], "doc_id long, text string")
+    for row in compare_versions(docs).collect():
+        own, after = set(lines[row.doc_id]), set(lines[(row.doc_id + 1) % 3])
+        assert sorted(map(tuple, row.next_differing)) == sorted([(1, digest[x]) for x in own - after] + [(-1, digest[x]) for x in after - own])
+        assert len(row.fingerprint.cells) == 3 * CELLS and sum(c.n for c in row.fingerprint.cells) == 3 * len(own)
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, "a. b."), (1, "a. b."), (None, "c.")], schema)
