@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygauge.llm.storage import stage
 
-# What the text of an argument must look like for each type a schema can name.
-TYPES = {"integer": r"^-?[0-9]+$", "number": r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$", "boolean": "^(?:true|false)$", "string": r"(?s)^.*$"}
+# What Spark calls the JSON values that fit each type a schema can name.
+TYPES = {
+    "integer": r"^(?:BIGINT|DECIMAL\([0-9]+,0\))$", "number": "^(?:BIGINT|DECIMAL|DOUBLE|FLOAT)", "boolean": "^BOOLEAN$",
+    "string": "^STRING$", "array": "^ARRAY", "object": "^OBJECT",
+}
 
 
 def quoted(text: Column) -> Column:
@@ -47,7 +52,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     call_id and content; ``schemas`` has tool, parameter, type and required.
     Sorting a conversation by depth, turn and call_id puts every call after
     the one it needs.  A call is valid if its arguments fit its tool's schema.
-    Arguments are written sorted by name and without blanks.  Of repeated
+    Arguments keep their
+    JSON types and are written with sorted keys and without blanks.  Of repeated
     calls or results, the first turn and the smallest content count.  Rows
     without conv_id or call_id link to nothing and are left out.
     """
@@ -58,24 +64,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     answers = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     rules = schemas.groupBy("tool").agg(F.map_from_entries(F.collect_set(F.struct("parameter", F.struct("type", "required")))).alias("rules"))
 
-    given = F.from_json("arguments", "map<string,string>")
     linked = calls.join(call_depths(calls), ["conv_id", "call_id"]).join(answers, ["conv_id", "call_id"], "left").join(rules, "tool", "left")
-    linked = linked.withColumn("given", given)
+    linked = linked.withColumn("json", F.try_parse_json("arguments")).withColumn("given", F.try_variant_get("json", "$", "map<string,variant>"))
 
     def fits(entry: Column) -> Column:
         kind = F.try_element_at(F.col("rules"), entry["key"])["type"]
-        checks = [(kind == name) & entry["value"].rlike(pattern) for name, pattern in TYPES.items()]
-        return F.coalesce(checks[0] | checks[1] | checks[2] | checks[3], F.lit(False))
+        found = F.schema_of_variant(entry["value"])
+        return F.coalesce(reduce(Column.__or__, [(kind == name) & found.rlike(pattern) for name, pattern in TYPES.items()]), F.lit(False))
 
     present = F.forall(F.map_entries("rules"), lambda r: ~r["value"]["required"] | F.map_contains_key("given", r["key"]))
     valid = F.coalesce(F.forall(F.map_entries("given"), fits) & present, F.lit(False))
 
-    def written(entry: Column) -> Column:
-        plain = F.try_element_at(F.col("rules"), entry["key"])["type"].isin("integer", "number", "boolean") & fits(entry)
-        value = F.when(entry["value"].isNull(), "null").when(plain, entry["value"]).otherwise(quoted(entry["value"]))
-        return F.concat(quoted(entry["key"]), F.lit(":"), value)
-
-    arguments = F.concat(F.lit("{"), F.array_join(F.transform(F.array_sort(F.map_entries("given")), written), ","), F.lit("}"))
+    # Variants keep the keys of objects sorted, at every depth.
+    arguments = F.when(F.col("given").isNotNull(), F.to_json("json"))
     text = lambda name: F.coalesce(quoted(F.col(name).cast("string")), F.lit("null"))
     record = F.concat(
         F.lit('{"arguments":'), F.coalesce(arguments, F.lit("null")), F.lit(',"id":'), text("call_id"),

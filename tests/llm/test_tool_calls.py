@@ -28,5 +28,17 @@ def test_links_order_and_checks(spark):
     assert all(json.loads(r.record)["id"] == r.call_id for r in found)
 
 
+def test_arguments_keep_their_types(spark):
+    # Made-up tool calls.
+    given = ['{"o": {"z": [1, {"b": null, "a": "5"}], "c": 1.5}, "ids": [1, 2]}', '{"limit": "5"}', '{"limit": 5}', '{"ids": "[1,2]"}']
+    calls = [(1, n, f"c{n}", None, "find", arguments, 1) for n, arguments in enumerate(given)]
+    schemas = [("find", "ids", "array", False), ("find", "o", "object", False), ("find", "limit", "integer", False)]
+    found = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), spark.createDataFrame(schemas, SCHEMAS)).collect()
+    rows = {r.turn: r for r in found}
+    assert [rows[n].valid for n in range(4)] == [True, False, True, False]
+    assert all(json.loads(rows[n].record)["arguments"] == json.loads(arguments) for n, arguments in enumerate(given))
+    assert '{"ids":[1,2],"o":{"c":1.5,"z":[1,{"a":"5","b":null}]}}' in rows[0].record
+
+
 def test_empty_tables(spark):
     assert link_tool_calls(*[spark.createDataFrame([], s) for s in (CALLS, RESULTS, SCHEMAS)]).collect() == []
