@@ -83,3 +83,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.lit(',"result":'), F.when(F.col("content").isNull(), "null").otherwise(text("content")), F.lit(',"tool":'), F.when(F.col("tool").isNull(), "null").otherwise(text("tool")), F.lit("}"),
     )
     return linked.select("conv_id", "turn", "call_id", "depth", "tool", F.coalesce("answered", F.lit(False)).alias("answered"), valid.alias("valid"), record.alias("record"))
+
+
+def formatted_turns(turns: DataFrame, linked: DataFrame) -> DataFrame:
+    """Every turn of every conversation, in order, with the calls made in it.
+
+    ``turns`` has conv_id, turn, role and text; ``linked`` comes from
+    ``link_tool_calls``.  ``calls`` lists a turn's calls by depth and call_id
+    and is empty where there are none.  Calls of a turn that ``turns`` lacks
+    stand in a row without role and text.
+    """
+    call = F.struct(F.col("depth").isNull().alias("in_circle"), "depth", "call_id", "tool", "answered", "valid", "record")
+    calls = linked.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(call)).alias("calls"))
+    both = turns.select("conv_id", "turn", "role", "text").join(calls, ["conv_id", "turn"], "full")
+    return both.withColumn("calls", F.coalesce("calls", F.array().cast(calls.schema["calls"].dataType))).orderBy("conv_id", "turn", "role", "text")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from citygauge.llm.tool_calls import link_tool_calls
+from citygauge.llm.tool_calls import formatted_turns, link_tool_calls
 
 CALLS = "conv_id long, turn int, call_id string, needs string, tool string, arguments string, content int"
 RESULTS = "conv_id long, call_id string, content string"
@@ -40,5 +40,15 @@ def test_arguments_keep_their_types(spark):
     assert '{"ids":[1,2],"o":{"c":1.5,"z":[1,{"a":"5","b":null}]}}' in rows[0].record
 
 
+def test_every_turn_stays_in_order(spark):
+    # A made-up conversation.
+    turns = [(1, n, role, f"text {n}") for n, role in enumerate(["system", "user", "assistant", "user"])]
+    calls = [(1, 2, "b", "a", "find", "{}", 1), (1, 2, "a", None, "find", "{}", 1)]
+    linked = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([(1, "a", "done")], RESULTS), spark.createDataFrame([], SCHEMAS))
+    rows = formatted_turns(spark.createDataFrame(turns[::-1], "conv_id long, turn int, role string, text string"), linked).collect()
+    assert [(r.conv_id, r.turn, r.role, r.text) for r in rows] == turns
+    assert [[c.call_id for c in r.calls] for r in rows] == [[], [], ["a", "b"], []]
+
+
 def test_empty_tables(spark):
     assert link_tool_calls(*[spark.createDataFrame([], s) for s in (CALLS, RESULTS, SCHEMAS)]).collect() == []
