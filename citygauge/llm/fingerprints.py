@@ -21,6 +21,8 @@ from citygauge.llm.words import bound
 CELLS = 12
 # A comparison that fails is made again with its digests dealt into sketches of about this many.
 DIGESTS = 16
+# Few digests that fail together are parted at once with so many.
+LEAST_PARTS = 16
 
 FOUND = "array<struct<n:int,digest:bigint>>"
 PLACED = "array<struct<n:int,digest:bigint,check:bigint,one:bigint,two:bigint,three:bigint>>"
@@ -77,16 +79,18 @@ def differing(pairs: DataFrame) -> DataFrame:
     """
     done, depth = [], 0
     while True:
+        unsolved = lambda p: F.exists(p["left"], lambda c: (c["n"] != 0) | (c["digest"] != 0))
+        # Only failures need their digests again.
         outcome = bound(F.expr(PEELED), lambda p: F.struct(
-            p["found"].alias("found"), F.exists(p["left"], lambda c: (c["n"] != 0) | (c["digest"] != 0)).alias("failed")
+            F.when(~unsolved(p), p["found"]).alias("found"), F.when(unsolved(p), F.col("one")).alias("one"), F.when(unsolved(p), F.col("other")).alias("other")
         ))
-        result = stage(pairs.withColumn("difference", F.expr(SUBTRACTED)).select("pair", "one", "other", outcome.alias("outcome")), "peeled")
-        done.append(result.filter("not outcome.failed").select("pair", "outcome.found"))
-        failed = result.filter("outcome.failed")
+        result = stage(pairs.withColumn("difference", F.expr(SUBTRACTED)).select("pair", outcome.alias("outcome")).select("pair", "outcome.*"), "peeled")
+        done.append(result.filter("found is not null").select("pair", "found"))
+        failed = result.filter("found is null")
         if failed.isEmpty():
             break
         depth += 1
-        parts = F.greatest(F.ceil((F.size("one") + F.size("other")) / DIGESTS), F.lit(2))
+        parts = F.greatest(F.ceil((F.size("one") + F.size("other")) / DIGESTS), F.lit(LEAST_PARTS))
         marked = lambda name, n: F.transform(name, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
         sides = F.concat(marked("one", 1), marked("other", -1))
         part = F.pmod(F.xxhash64("side.digest", F.lit(f"part {depth}")), F.col("parts")).alias("part")
