@@ -112,9 +112,7 @@ def tree_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trees = _raw(spark, data_dir).trees()
     out = _outputs(spark, data_dir)
-    target = out.table("tree_current_state")
-    St.merge_latest(spark, trees, "idbase", "record_timestamp", target)
-    return St.read_state(spark, target, trees.columns)
+    return St.merge_latest(spark, trees, "idbase", "record_timestamp", out.state("trees")).select(*trees.columns)
 
 
 # --------------------------------------------------------------------------
@@ -162,9 +160,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every rejected raw row to the quarantine table and return it."""
     r = _raw(spark, data_dir)
     rejected = U.quarantine_rows(r.trees(), r.green(), r.cooling(), r.districts())
-    target = _outputs(spark, data_dir).table("quarantine")
-    rejected.write.mode("overwrite").partitionBy("dataset").parquet(target)
-    return spark.read.parquet(target).select("dataset", "ref", "raw_value", "reason")
+    store = _outputs(spark, data_dir).store(spark)
+    return Pub.replace_table(store, "quarantine", rejected, ("dataset",)).select("dataset", "ref", "raw_value", "reason")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,9 +214,8 @@ def geom_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every record of every usable page, partitioned by dataset."""
     records = P.page_records(_raw(spark, data_dir).pages())
-    target = _outputs(spark, data_dir).table("page_records")
-    records.write.mode("overwrite").partitionBy("dataset").parquet(target)
-    return spark.read.parquet(target).select(
+    store = _outputs(spark, data_dir).store(spark)
+    return Pub.replace_table(store, "page_records", records, ("dataset",)).select(
         "run_id", "dataset", "page_id", "start_offset", "position", "recordid", "record_timestamp", "fields"
     )
 
@@ -276,15 +272,14 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five transforms, write processed outputs, publish all tables.
 
     Every candidate is validated before any table is replaced; one failure
-    fails the job and leaves every table as it was.  The five results (one
-    row per district or year) are kept in memory while they are written.
+    fails the job and leaves every table as it was.  Each result (one row per
+    district or year) is kept in memory, so that its transform runs once.
     """
     out = _outputs(spark, data_dir)
     results = {name: df.persist() for name, df in _five(_raw(spark, data_dir)).items()}
     try:
-        for name, df in results.items():
-            Pub.write_processed_csv(df, out.processed(PROCESSED[name]))
-        report = Pub.publish_tables(spark, results, out, fail_on_reject=True, staged=True)
+        report = Pub.publish_tables(spark, results, out, fail_on_reject=True)
+        Pub.publish_processed(out.store(spark), {PROCESSED[name]: df for name, df in results.items()})
     finally:
         for df in results.values():
             df.unpersist()
@@ -302,14 +297,17 @@ def schema_drift_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly air quality as JSON objects that keep NULL fields; also writes the JSON export."""
     air = T.air_quality(_raw(spark, data_dir).air())
-    Pub.write_json_export(air, _outputs(spark, data_dir).export("air_quality_json"))
+    Pub.publish_json(_outputs(spark, data_dir).store(spark), air, "air_quality_json", Pub.write_json_export)
     return Pub.air_json(air)
 
 
 def green_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive green areas by district as CSV lines; also writes the CSV export."""
     green = T.green_area(_raw(spark, data_dir).green())
-    Pub.write_csv_export(green, _outputs(spark, data_dir).export("green_spaces_csv"))
+    Pub.publish_csv(
+        _outputs(spark, data_dir).store(spark), green.where(F.col("area_km2") > 0).select("arrondissement", "area_km2"),
+        "green_spaces_csv", Pub.write_csv_export,
+    )
     return Pub.green_csv_lines(green)
 
 

@@ -1,20 +1,18 @@
 """Validated publishing of indicator tables, processed outputs and exports.
 
-A candidate table is materialised once (kept in memory for the small
-indicator results, or written to a staging location), validated (required
-columns, key without NULLs or repeats), and only then written over the
-published table.  The transform runs once even though its result is both
-validated and written, and a rejected candidate never touches the published
-copy.
-
-Tables are Parquet directories under an output root.  Plain Parquet has no
-atomic replace; where the cluster offers a table format with one (Delta Lake,
-Iceberg), pass its name as ``fmt``.
+A candidate table is written once, to a folder of its own, and validated there
+(required columns, key without NULLs or repeats).  Only then does it become the
+published table, by switching the pointer of :mod:`citygauge.plans.versions`.
+A rejected candidate never touches the published copy, jobs that publish at the
+same time don't disturb each other, and readers keep the files they started
+with.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -24,13 +22,23 @@ from pyspark.sql import functions as F
 from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
 from citygauge.operators.tables import key_problems, position
+from citygauge.plans.versions import ConcurrentWrite, Snapshot, Table, TableStore, together
 
 OUTPUT_DIR_CONF = "spark.citygauge.output.dir"
 # Optional catalog database in which published tables are registered.
 DATABASE_CONF = "spark.citygauge.database"
 # Layout version of tables and stream state under an output root; a change of
 # layout starts from fresh state instead of resuming incompatible state.
-LAYOUT = "layout1"
+LAYOUT = "layout2"
+
+
+def default_root(spark: SparkSession) -> str:
+    """The folder ``citygauge`` under the warehouse, when executors can reach it."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_this_machine = warehouse.removeprefix("file:").lstrip("/") == f"{os.getcwd()}/spark-warehouse".lstrip("/")
+    if on_this_machine and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return f"{warehouse}/citygauge"
 
 
 @dataclass(frozen=True)
@@ -52,28 +60,20 @@ class Outputs:
         input directory) gives every input its own namespace, so state kept
         for one input never mixes with another's.
         """
-        root = spark.conf.get(OUTPUT_DIR_CONF, None)
-        if not root:
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/citygauge"
+        root = (spark.conf.get(OUTPUT_DIR_CONF, None) or default_root(spark)).rstrip("/")
         cp = spark.conf.get("spark.checkpoint.dir", None)
-        cp_root = (cp.rstrip("/") + "/citygauge") if cp else root.rstrip("/") + "/_checkpoints"
-        root = root.rstrip("/")
+        cp_root = (cp.rstrip("/") + "/citygauge") if cp else root + "/_checkpoints"
         if scope:
             tag = hashlib.sha1(f"{LAYOUT}:{scope.rstrip('/')}".encode()).hexdigest()[:12]
             root, cp_root = f"{root}/{tag}", f"{cp_root}/{tag}"
         return cls(root, cp_root)
 
-    def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}"
+    def store(self, spark: SparkSession) -> TableStore:
+        """Published tables; processed outputs and exports lie beside them."""
+        return TableStore(spark, f"{self.root}/tables")
 
-    def processed(self, name: str) -> str:
-        return f"{self.root}/processed/{name}"
-
-    def export(self, name: str) -> str:
-        return f"{self.root}/exports/{name}"
+    def state(self, name: str) -> str:
+        return f"{self.root}/state/{name}"
 
     def stream(self, name: str) -> str:
         return f"{self.checkpoint_root}/streams/{name}"
@@ -101,11 +101,31 @@ def write_processed_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def stage(df: DataFrame, outputs: Outputs, name: str, fmt: str = "parquet") -> DataFrame:
-    """Materialise a candidate once and return a reader over the copy."""
-    path = outputs.staging(name)
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+# How the CSV files that this module writes are read back.
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+
+def publish_csv(store: TableStore, df: DataFrame, name: str, save: Callable[[DataFrame, str], None]) -> None:
+    store.publish({name: store.write_with(lambda path: save(df, path), df.schema, "csv", **CSV_OPTIONS)})
+
+
+def publish_json(store: TableStore, df: DataFrame, name: str, save: Callable[[DataFrame, str], None]) -> None:
+    store.publish({name: store.write_with(lambda path: save(df, path), df.schema, "json")})
+
+
+def publish_processed(store: TableStore, results: dict[str, DataFrame]) -> None:
+    """Replace the processed CSV outputs, all at once."""
+    def written(df: DataFrame) -> Table:
+        return store.write_with(lambda path: write_processed_csv(df, path), df.schema, "csv", **CSV_OPTIONS)
+
+    store.publish(dict(zip(results, together(store.spark, (lambda df=df: written(df) for df in results.values())))))
+
+
+def replace_table(store: TableStore, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace a table that needs no validation and return its new rows."""
+    table = store.write(df, partition_by=partition_by)
+    store.publish({name: table})
+    return store.read(table)
 
 
 # --------------------------------------------------------------------------
@@ -151,8 +171,8 @@ def clean_for_publish(name: str, df: DataFrame) -> DataFrame:
 def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> None:
     """Expose a published table in the session catalog as ``database.name``.
 
-    An existing entry whose columns differ from the files is recreated;
-    otherwise its file listing is refreshed.
+    An existing entry with the same columns is pointed at the new files; one
+    with other columns is recreated.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
@@ -160,108 +180,112 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
     if spark.catalog.tableExists(name, database):
         known = [c.name for c in spark.catalog.listColumns(name, database)]
         if set(known) == set(columns):
+            escaped = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{escaped}'")
             spark.catalog.refreshTable(f"{database}.{name}")
             return
         spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source=fmt)
 
 
-def _register(spark: SparkSession, name: str, path: str, fmt: str) -> None:
-    database = spark.conf.get(DATABASE_CONF, None)
+def _register(store: TableStore, tables: dict[str, Table]) -> None:
+    database = store.spark.conf.get(DATABASE_CONF, None)
     if database:
-        register_table(spark, database, name, path, fmt)
+        for name, table in tables.items():
+            register_table(store.spark, database, name, store.paths(table)[0], table.fmt)
 
 
-def existing_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    old = read_if_exists(spark, path, fmt)
-    return 0 if old is None else old.count()
+def _candidate(store: TableStore, name: str, df: DataFrame) -> tuple[Table, str | None, int]:
+    """Clean and write a candidate; its first failed check and row count, read from the files."""
+    table = store.write(clean_for_publish(name, df))
+    return table, *validate(store.read(table), *PUBLISHED_TABLES[name])
 
 
 def publish_tables(
-    spark: SparkSession, candidates: dict[str, DataFrame], outputs: Outputs, fmt: str = "parquet",
-    fail_on_reject: bool = False, staged: bool = False,
+    spark: SparkSession, candidates: dict[str, DataFrame], outputs: Outputs, fail_on_reject: bool = False
 ) -> DataFrame:
-    """Validate every candidate, then replace only the tables that pass.
+    """Validate every candidate, then replace the tables that pass, all at once.
 
     Returns one row per table: status ``replaced`` or ``rejected``, the first
     failed check, and the rows the table holds afterwards.  With
-    ``fail_on_reject`` nothing is replaced when any candidate fails.  Pass
-    ``staged=True`` when the candidates already read from written copies.
+    ``fail_on_reject`` nothing is replaced when any candidate fails.
     """
-    cleaned: dict[str, DataFrame] = {}
-    verdicts: dict[str, tuple[str | None, int]] = {}
-    for name, df in candidates.items():
-        required, key = PUBLISHED_TABLES[name]
-        source = df if staged else df.persist()
-        cleaned[name] = clean_for_publish(name, source)
-        verdicts[name] = validate(cleaned[name], required, key)
-    rejected = [n for n, (r, _) in verdicts.items() if r is not None]
+    store = outputs.store(spark)
+    names = list(candidates)
+    written = dict(zip(names, together(spark, (lambda n=n: _candidate(store, n, candidates[n]) for n in names))))
+    passed = {name: table for name, (table, reason, _) in written.items() if reason is None}
+    rejected = {name: reason for name, (_, reason, _) in written.items() if reason is not None}
+    for name in names if fail_on_reject and rejected else rejected:
+        store.give_up(written[name][0])
     if fail_on_reject and rejected:
-        raise ValueError(f"tables failed validation: {', '.join(f'{n} ({verdicts[n][0]})' for n in rejected)}")
+        raise ValueError(f"tables failed validation: {', '.join(f'{n} ({r})' for n, r in rejected.items())}")
+    snapshot = store.publish(passed) if passed else store.snapshot()
+    _register(store, passed)
     rows = []
-    for name, (reason, n_rows) in verdicts.items():
-        target = outputs.table(name)
+    for name, (_, reason, n_rows) in written.items():
         if reason is None:
-            cleaned[name].write.mode("overwrite").format(fmt).save(target)
-            _register(spark, name, target, fmt)
             rows.append((name, "replaced", None, n_rows))
         else:
-            rows.append((name, "rejected", reason, existing_rows(spark, target, fmt)))
-    if not staged:
-        for df in candidates.values():
-            df.unpersist()
+            kept = store.read(name, snapshot)
+            rows.append((name, "rejected", reason, 0 if kept is None else kept.count()))
     return spark.createDataFrame(rows, "table_name string, status string, reason string, row_count bigint")
 
 
 def publish_one(
-    spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, processed: str | None = None,
-    fmt: str = "parquet",
+    spark: SparkSession, df: DataFrame, name: str, outputs: Outputs, processed: str | None = None
 ) -> DataFrame:
     """Write one indicator result, its processed CSV, and publish it if valid.
 
-    The result is staged once, so the transform runs once.  The processed
-    CSV is always written.  The published table is replaced only when the
-    result passes validation (required columns, key without NULLs or
-    repeats); otherwise the table is left as it was.  Returns the result as
-    computed, read from the staged copy.
+    The result is written once, so the transform runs once.  The processed
+    CSV is always published.  The table is replaced only when the result,
+    cleaned as in :func:`publish_tables`, passes validation; otherwise it is
+    left as it was.  Returns the result as computed, read from a copy that no
+    later run changes.
     """
-    staged = stage(df, outputs, name, fmt)
+    store = outputs.store(spark)
+    result = store.read(store.write(df))
     if processed:
-        write_processed_csv(staged, outputs.processed(processed))
-    required, key = PUBLISHED_TABLES[name]
-    reason, _ = validate(staged, required, key)
+        publish_processed(store, {processed: result})
+    table, reason, _ = _candidate(store, name, result)
     if reason is None:
-        staged.write.mode("overwrite").format(fmt).save(outputs.table(name))
-        _register(spark, name, outputs.table(name), fmt)
-    return staged
+        store.publish({name: table})
+        _register(store, {name: table})
+    else:
+        store.give_up(table)
+    return result
 
 
-def reload_with_drift(
-    spark: SparkSession, df: DataFrame, name: str, key: str, outputs: Outputs, fmt: str = "parquet"
-) -> DataFrame:
+def reload_with_drift(spark: SparkSession, df: DataFrame, name: str, key: str, outputs: Outputs) -> DataFrame:
     """Load rows into a table, recreating it when its column names changed.
 
     When the column names match, the rows join the existing ones by column
     name and replace those with the same ``key``, so loading twice repeats
     nothing.  Otherwise (or when the table does not exist) it is recreated
-    from the input.
+    from the input.  If another job changes the table meanwhile, the rows are
+    merged again with its new content.
     Returns one row: table, action, columns and rows held afterwards.
     """
-    target = outputs.table(name)
-    old = read_if_exists(spark, target, fmt)
-    if old is None:
-        action = "created"
-    elif set(old.columns) == set(df.columns):
-        action = "appended"
-    else:
-        action = "recreated"
-    if action == "appended":
-        kept = old.join(df.select(key).distinct(), key, "left_anti").select(*old.columns)
-        merged = stage(kept.unionByName(df.select(*old.columns)), outputs, name, fmt)
-        merged.write.mode("overwrite").format(fmt).save(target)
-    else:
-        df.write.mode("overwrite").format(fmt).save(target)
-    after = spark.read.format(fmt).load(target)
+    store = outputs.store(spark)
+
+    def load(before: Snapshot) -> tuple[str, DataFrame]:
+        old = store.read(name, before)
+        if old is None:
+            action, rows = "created", df
+        elif set(old.columns) == set(df.columns):
+            action = "appended"
+            kept = old.join(df.select(key).distinct(), key, "left_anti").select(*old.columns)
+            rows = kept.unionByName(df.select(*old.columns))
+        else:
+            action, rows = "recreated", df
+        table = store.write(rows)
+        try:
+            store.publish({name: table}, since=before)
+        except ConcurrentWrite:
+            store.give_up(table)
+            raise
+        return action, store.read(table)
+
+    action, after = store.update(load)
     return spark.createDataFrame(
         [(name, action, ",".join(after.columns), after.count())],
         "table_name string, action string, columns string, row_count bigint",

@@ -7,9 +7,10 @@ the last committed micro-batch: committed input is neither lost nor counted
 twice.
 
 Aggregating jobs run in ``complete`` mode: the running totals live in the
-state store, and each micro-batch overwrites the small results table with the
-full, densified totals through ``foreachBatch``; rewriting the same batch
-after a failure writes the same content, so the sink is idempotent.  Landing
+state store, and each micro-batch replaces the small results table with the
+full, densified totals through ``foreachBatch``.  The new files become the
+table in one step, so readers always find a whole one, and a batch repeated
+after a stop replaces it with the same content.  Landing
 jobs append to a file sink, whose commit log makes them exactly-once.
 """
 
@@ -27,10 +28,12 @@ from citygauge.functions import keys as K
 from citygauge.plans import transforms as T
 from citygauge.plans.publish import read_if_exists
 from citygauge.plans.state import merge_latest, read_state
+from citygauge.plans.versions import Table, TableStore
 from citygauge.sources import pages as P
 from citygauge.sources.raw import SCHEMAS
 
 KEY = "arrondissement"
+RESULTS = "results"
 # Optional cap on files per micro-batch, so a large backlog is drained in
 # bounded batches rather than one.
 MAX_FILES_CONF = "spark.citygauge.stream.maxFilesPerTrigger"
@@ -81,7 +84,8 @@ def _complete_to_table(
     agg: DataFrame, paths: StreamPaths, finish: Callable[[DataFrame], DataFrame], name: str
 ) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(paths.results)
+        store = TableStore(agg.sparkSession, paths.results)
+        store.publish({RESULTS: store.write(finish(batch))})
 
     return (
         agg.writeStream.queryName(name)
@@ -94,7 +98,7 @@ def _complete_to_table(
 
 
 def _results_or(spark: SparkSession, paths: StreamPaths, empty: Callable[[], DataFrame]) -> DataFrame:
-    df = read_if_exists(spark, paths.results)
+    df = TableStore(spark, paths.results).read(RESULTS)
     return empty() if df is None else df
 
 
@@ -164,13 +168,13 @@ def tree_state_stream(spark: SparkSession, source_dir: str, paths: StreamPaths)
     :mod:`citygauge.plans.state`): only buckets holding the batch's ids are
     rewritten, and the latest row per id wins, so a late, older or repeated
     row never replaces newer state whatever the arrival order.  The stream
-    itself keeps no state; its checkpoint records which files are merged.
+    itself keeps no state; its checkpoint records which files are merged, and
+    the state records the last batch it holds.
     """
     trees = read_stream(spark, source_dir, "tree_records")
-    state_path = paths.results
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, "idbase", "record_timestamp", state_path)
+        merge_latest(spark, batch, "idbase", "record_timestamp", paths.results, batch=(paths.checkpoint, batch_id))
 
     query = (
         trees.writeStream.queryName("tree_state_stream")
@@ -181,8 +185,8 @@ def tree_state_stream(spark: SparkSession, source_dir: str, paths: StreamPaths)
     )
     run_to_completion(query)
     cols = ["idbase", "arrondissement", "hauteurenm", "stadedeveloppement", "record_timestamp"]
-    state = read_state(spark, state_path, cols)
-    return state if state is not None else spark.createDataFrame([], SCHEMAS["tree_records"]).select(*cols)
+    state = read_state(spark, paths.results)
+    return (state if state is not None else spark.createDataFrame([], SCHEMAS["tree_records"])).select(*cols)
 
 
 # --------------------------------------------------------------------------
@@ -241,16 +245,35 @@ RESUMABLE_SCHEMA = (
 )
 
 
+def last_batch(spark: SparkSession, paths: StreamPaths) -> int:
+    """Number of the last batch that the stream's checkpoint holds as committed, -1 if none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths.checkpoint}/commits")
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def is_finished(spark: SparkSession, paths: StreamPaths) -> bool:
+    """Whether the landed table is whole: nothing was committed since a run came to its end."""
+    finished = TableStore(spark, f"{paths.base}/finished").snapshot().tables.get("run")
+    return finished is not None and finished.note["batch"] == last_batch(spark, paths)
+
+
 def resumable_ingest(spark: SparkSession, source_dir: str, paths: StreamPaths, dataset: str = "trees") -> DataFrame:
     """Land tree records from the page log; a stopped run resumes where it left.
 
-    Progress is the checkpoint's offset and commit logs; on completion a
-    ``_finished`` marker records that the landed table is whole.
+    Progress is the checkpoint's offset and commit logs.  A run that comes to
+    its end notes the last batch it committed, and :func:`is_finished` compares
+    that note with the checkpoint, so a later run that is stopped half-way
+    never passes for a finished one.
     """
     pages = read_stream(spark, source_dir, "api_pages").where(F.col("dataset") == dataset)
     landed = tree_page_records(P.page_records(pages))
     run_to_completion(_append_files(landed, paths, "resumable_ingest"))
-    spark.createDataFrame([(True,)], "finished boolean").write.mode("overwrite").parquet(f"{paths.base}/_finished")
+    note = Table([], landed.schema.json(), note={"batch": last_batch(spark, paths)})
+    TableStore(spark, f"{paths.base}/finished").publish({"run": note})
     out = read_if_exists(spark, paths.results)
     if out is None:
         return spark.createDataFrame([], RESUMABLE_SCHEMA)

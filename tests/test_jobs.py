@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 
 from citygauge import jobs
+from citygauge.plans.publish import Outputs
 from tests import rules as ref
 from tests.compare import assert_same_rows
 
@@ -578,5 +579,17 @@ def test_publishing(spark, data):
     refreshed = {r[0]: r[1] for r in rows(jobs.refresh_all(spark, data))} if report["air_quality"][1] == "replaced" else {}
     if refreshed:
         assert refreshed["tree_density"] == len(ref.tree_density(ref.load(data, "tree_records"), ref.load(data, "district_records")))
-    drift = rows(jobs.schema_drift_reload(spark, data))[0]
-    assert drift[1] in ("created", "appended", "recreated")
+
+
+def test_schema_drift_reload(spark, data):
+    density = rows(jobs.tree_density(spark, data))
+    store = Outputs.for_session(spark, scope=data).store(spark)
+    columns = "arrondissement,tree_count,area_km2,tree_density"
+    for action in ("created", "appended"):
+        assert rows(jobs.schema_drift_reload(spark, data)) == [("tree_density_loaded", action, columns, len(density))]
+        assert_same_rows(rows(store.read("tree_density_loaded")), density)
+    # A column was renamed since: the table is built anew, with the incoming names.
+    renamed = store.read("tree_density_loaded").withColumnRenamed("tree_count", "trees")
+    store.publish({"tree_density_loaded": store.write(renamed)})
+    assert rows(jobs.schema_drift_reload(spark, data)) == [("tree_density_loaded", "recreated", columns, len(density))]
+    assert_same_rows(rows(store.read("tree_density_loaded")), density)

@@ -68,7 +68,7 @@ def test_loading_twice_keeps_one_row_per_key(spark, tmp_path):
     second = spark.createDataFrame([(2, 21), (3, 30)], "k int, v int")
     for df in (first, second, second):
         reload_with_drift(spark, df, "loaded", "k", out)
-    assert sorted(map(tuple, spark.read.parquet(out.table("loaded")).collect())) == [(1, 10), (2, 21), (3, 30)]
+    assert sorted(map(tuple, out.store(spark).read("loaded").collect())) == [(1, 10), (2, 21), (3, 30)]
 
 
 def test_stream_state_has_one_place_in_every_application(spark):

@@ -119,7 +119,12 @@ def test_page_streams_resume(spark, root, dirs):
         jobs.paged_scan(spark, data).where("dataset = 'trees'")
     )
     assert_same_rows(trees, rows(batch_trees))
-    assert os.path.isdir(os.path.join(tree_paths.base, "_finished"))
+    assert S.is_finished(spark, tree_paths)
+    # A later run that commits a batch and is then stopped leaves the table unfinished.
+    last = S.last_batch(spark, tree_paths)
+    commits = os.path.join(tree_paths.checkpoint, "commits")
+    shutil.copy(os.path.join(commits, str(last)), os.path.join(commits, str(last + 1)))
+    assert not S.is_finished(spark, tree_paths)
 
 
 def test_backlog_in_bounded_batches(spark, root, dirs):
