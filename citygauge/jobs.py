@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citygauge.functions import keys as K
 from citygauge.plans import analysis as A
 from citygauge.plans import audits as U
+from citygauge.plans import dashboard as D
 from citygauge.plans import geography as Geo
 from citygauge.plans import ingest as I
 from citygauge.plans import publish as Pub
@@ -44,14 +45,7 @@ def _outputs(spark: SparkSession, data_dir: str) -> Pub.Outputs:
 
 
 def _five(raw: RawTables) -> dict[str, DataFrame]:
-    """The five indicator transforms, keyed by published table name."""
-    return {
-        "tree_density": T.tree_density(raw.trees(), raw.districts()),
-        "green_spaces": T.green_area(raw.green()),
-        "air_quality": T.air_quality(raw.air()),
-        "cooling_spaces_counts": T.cooling_counts(raw.cooling()),
-        "arrondissements": T.district_dimension(raw.districts()),
-    }
+    return T.indicators(raw.trees(), raw.green(), raw.cooling(), raw.districts(), raw.air())
 
 
 # --------------------------------------------------------------------------
@@ -286,6 +280,12 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("table_name", "row_count")
 
 
+def published_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables, then serve every dashboard figure and chart point from them alone."""
+    publish_tables(spark, data_dir)
+    return D.dashboard(D.published(_outputs(spark, data_dir).store(spark)))
+
+
 def schema_drift_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the tree density table, recreating it if its columns changed."""
     raw = _raw(spark, data_dir)

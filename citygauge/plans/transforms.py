@@ -14,14 +14,11 @@ from citygauge.functions import geometry as G
 from citygauge.functions import keys as K
 from citygauge.functions import measures as M
 from citygauge.operators.tables import densify, latest_per_key
+from citygauge.sources.files import MissingColumns
 
 KEY = "arrondissement"
 
 
-class MissingColumns(ValueError):
-    """A raw table lacks a column that a transform requires."""
-
-
 def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Refuse a table that lacks required (possibly nested, dotted) columns.
 
@@ -255,3 +252,16 @@ def district_dimension(districts: DataFrame) -> DataFrame:
     return district_shapes(districts).select(
         KEY, "name", "area_km2", G.geometry_to_wkt(F.col("geometry")).alias("geometry")
     )
+
+
+def indicators(
+    trees: DataFrame, green: DataFrame, cooling: DataFrame, districts: DataFrame, air: DataFrame
+) -> dict[str, DataFrame]:
+    """The five indicator results, keyed by published table name."""
+    return {
+        "tree_density": tree_density(trees, districts),
+        "green_spaces": green_area(green),
+        "air_quality": air_quality(air),
+        "cooling_spaces_counts": cooling_counts(cooling),
+        "arrondissements": district_dimension(districts),
+    }

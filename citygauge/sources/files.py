@@ -8,8 +8,13 @@ and the padding is trimmed by option.  Schemas are declared, never inferred.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+
+class MissingColumns(ValueError):
+    """A table or file lacks a column that a job requires."""
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
@@ -22,8 +27,9 @@ def read_csv_table(
 ) -> DataFrame:
     """Read CSV with a header; cells are trimmed and quotes doubled inside.
 
-    With a schema, header names are matched by position; without one every
-    column is text and header names are cleaned.
+    With a schema, columns are matched by header name: their order and additional
+    columns change nothing, and a missing one is refused.  Without a schema every
+    column is text.  Header names are cleaned either way.
     """
     reader = (
         spark.read.option("header", True)
@@ -33,11 +39,35 @@ def read_csv_table(
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
         .option("multiLine", multiline)
-        .option("enforceSchema", True)
     )
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return clean_headers(reader.csv(path))
+    text = clean_headers(reader.csv(path))
+    return text if schema is None else by_header(text, schema, [f.name for f in schema])
+
+
+def by_header(text: DataFrame, schema: StructType, required: list[str]) -> DataFrame:
+    """Text columns as the typed, possibly nested, columns of a schema.
+
+    A nested column stands under its dotted name, such as ``fields.c_ar``.  Columns
+    that are neither present nor ``required`` are null, and so are empty cells.
+    """
+    missing = [name for name in required if name not in text.columns]
+    if missing:
+        raise MissingColumns(f"missing required columns: {', '.join(missing)}")
+
+    def column(name: str, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return F.struct(*[column(f"{name}.{f.name}", f.dataType).alias(f.name) for f in kind])
+        if name not in text.columns:
+            return F.lit(None).cast(kind)
+        return F.nullif(F.col(f"`{name}`"), F.lit("")).try_cast(kind)
+
+    return text.select(*[column(f.name, f.dataType).alias(f.name) for f in schema])
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType, required: list[str]) -> DataFrame:
+    """Raw records saved as CSV: cells stay as they are, line breaks and blanks included."""
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+    return by_header(clean_headers(reader.csv(path)), schema, required)
 
 
 def read_json_or_csv(
