@@ -21,6 +21,7 @@ from citygauge.plans import publish as Pub
 from citygauge.plans import reports as R
 from citygauge.plans import state as St
 from citygauge.plans import transforms as T
+from citygauge.plans import vegetation as V
 from citygauge.sources import exports as X
 from citygauge.sources import pages as P
 from citygauge.sources.raw import RawTables
@@ -407,6 +408,45 @@ def air_index_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.linear_forecast(T.air_quality(_raw(spark, data_dir).air()))
 
 
+# --------------------------------------------------------------------------
+# Trees, green spaces and heat
+# --------------------------------------------------------------------------
+
+def district_tree_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most common tree species of each district, with its share."""
+    return V.district_tree_species(_raw(spark, data_dir).trees())
+
+
+def tree_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree rows with an absurd girth or height; publishes their number per district."""
+    store = _outputs(spark, data_dir).store(spark)
+    outliers = Pub.replace_table(store, "tree_size_outliers", V.tree_size_outliers(_raw(spark, data_dir).trees()))
+    Pub.replace_table(store, "tree_size_outliers_per_district", V.outliers_per_district(outliers))
+    return outliers
+
+
+def cooling_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cooling sites per district by whether they are open around the clock."""
+    return V.cooling_open_hours(_raw(spark, data_dir).cooling())
+
+
+def tree_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated state of every tree with its period of validity."""
+    return V.tree_history(_raw(spark, data_dir).trees())
+
+
+def green_space_tree_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees standing in each green space, and their density."""
+    r = _raw(spark, data_dir)
+    return V.green_space_tree_cover(r.trees(), r.green())
+
+
+def heat_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees and distance to the nearest cooling site for each 200 m cell of the city."""
+    r = _raw(spark, data_dir)
+    return V.heat_gap_map(r.trees(), r.cooling(), r.districts())
+
+
 # --------------------------------------------------------------------------
 # Streams
 # --------------------------------------------------------------------------

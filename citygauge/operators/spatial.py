@@ -33,6 +33,15 @@ def _band(v: Column, size: float) -> Column:
     return F.floor(inside / F.lit(size)).cast("long")
 
 
+def ring_edges(ring: Column) -> Column:
+    """A ring's edges, the one from its last point to its first included."""
+    following = F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 1, 1))
+    return F.zip_with(
+        ring, following,
+        lambda a, b: F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")),
+    )
+
+
 def shape_bands(shapes: DataFrame, key: str, geometry: str, size: float = BAND_DEGREES) -> DataFrame:
     """Band table: band -> candidate rings sorted by key and part.
 
@@ -53,13 +62,7 @@ def shape_bands(shapes: DataFrame, key: str, geometry: str, size: float = BAND_D
         F.array_max(F.transform("ring", lambda p: p["x"])).alias("x1"),
         F.array_min(F.transform("ring", lambda p: p["y"])).alias("y0"),
         F.array_max(F.transform("ring", lambda p: p["y"])).alias("y1"),
-        F.zip_with(
-            "ring",
-            F.concat(F.slice("ring", 2, F.greatest(F.size("ring") - 1, F.lit(0))), F.slice("ring", 1, 1)),
-            lambda a, b: F.struct(
-                a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")
-            ),
-        ).alias("edges"),
+        ring_edges(F.col("ring")).alias("edges"),
     )
     edges = rings.select("k", "part", "rid", "x0", "x1", "y0", "y1", F.explode("edges").alias("e"))
     banded = edges.select(
