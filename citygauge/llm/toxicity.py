@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygauge.llm.storage import read_table
+from citygauge.llm.storage import read_table, stage
 
 THRESHOLD = 0.3
 # The model learns from at most this many labelled texts, chosen by a hash of their id.
@@ -26,12 +26,15 @@ LEXICON_TERMS = 400
 # Misspelled terms are looked for from this length on: shorter ones resemble too many words.
 FUZZY_LETTERS = 5
 STEM_LETTERS = (3, 4, 5, 6, 7)
-# Letters around a hit that are searched for signs of quotation.
+# Letters before a hit that are searched for a reporting verb.
 CONTEXT = 40
 
-WORD = re.compile(r"[^\W\d_]+")
-OPENING = re.compile(r"[\"“„«]")
-CLOSING = re.compile(r"[\"”“»]")
+# Digits and signs between letters belong to the word: they often stand for a letter.
+WORD = re.compile(r"[^\W\d_]+(?:[\d$@][^\W\d_]+)*")
+# Rows whose share of the curvature is added up at a time.
+BLOCK_ROWS = 1_000
+# A quotation opens and closes on one line.
+QUOTATION = re.compile(r"[\"“„«][^\"“”»\n]*[\"“”»]")
 REPORTING = re.compile(r"\b(?:said|says|called|quoted?|wrote|the word|the term)\b")
 
 SCORES = "doc_id long, score double, terms array<string>"
@@ -115,10 +118,10 @@ class TermAutomaton:
         return found
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a hit is reported speech: between quotation marks or after a reporting verb."""
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    return bool(REPORTING.search(before) or (OPENING.search(before) and CLOSING.search(after)))
+def quoted(text: str, start: int, end: int, quotations: list[tuple[int, int]]) -> bool:
+    """Whether a hit is reported speech: inside quotation marks or after a reporting verb."""
+    before = text[max(0, start - CONTEXT) : start]
+    return bool(REPORTING.search(before)) or any(first < start and end < last for first, last in quotations)
 
 
 def term_counts(text: str | None, automaton: TermAutomaton) -> tuple[dict[int, float], int]:
@@ -126,11 +129,14 @@ def term_counts(text: str | None, automaton: TermAutomaton) -> tuple[dict[int, f
     text = (text or "").lower()
     counts: dict[int, float] = {}
     words = 0
+    quotations = None
     for found in WORD.finditer(text):
         words += 1
         hits = automaton.matches(found[0])
         if hits:
-            share = 0.25 if quoted(text, *found.span()) else 1.0
+            if quotations is None:
+                quotations = [q.span() for q in QUOTATION.finditer(text)]
+            share = 0.25 if quoted(text, *found.span(), quotations) else 1.0
             for number, misspelled in hits:
                 counts[number] = counts.get(number, 0.0) + share * (0.75 if misspelled else 1.0)
     return counts, words
@@ -150,10 +156,13 @@ def held_out(doc_id):
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """(text, toxic) of labelled documents outside the held-out quarter."""
+    """(text, toxic) of labelled documents outside the held-out quarter.
+
+    At most ``most`` labels are chosen, so they are sent to the texts, which stay where they are.
+    """
     marks = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def learn_lexicon(training: DataFrame, most: int) -> list[str]:
@@ -173,16 +182,21 @@ def learn_lexicon(training: DataFrame, most: int) -> list[str]:
     return [r.term for r in best.collect()]
 
 
-def learn_weights(rows: np.ndarray, toxic: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Logistic regression with a ridge penalty, by Newton's method; the last weight is the constant."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    weights = np.zeros(rows.shape[1])
-    ridge = np.full(rows.shape[1], penalty)
+def learn_weights(found: list[tuple[dict[int, float], int]], toxic: np.ndarray, terms: int, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
+    """Logistic regression with a ridge penalty, by Newton's method; the last weight is the constant.
+
+    Texts hold few of the terms, so only some rows at a time are written out in full.
+    """
+    weights = np.zeros(2 * terms + 1)
+    ridge = np.full(len(weights), penalty)
     ridge[-1] = 1e-3
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (chance - toxic) + ridge * weights
-        curve = (rows * (chance * (1 - chance) + 1e-6)[:, None]).T @ rows + np.diag(ridge)
+        slope, curve = ridge * weights, np.diag(ridge)
+        for at in range(0, len(found), BLOCK_ROWS):
+            rows = np.array([np.append(features(counts, words, terms), 1.0) for counts, words in found[at : at + BLOCK_ROWS]])
+            chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+            slope += rows.T @ (chance - toxic[at : at + BLOCK_ROWS])
+            curve += (rows * (chance * (1 - chance) + 1e-6)[:, None]).T @ rows
         change = np.linalg.solve(curve, slope)
         weights -= change
         if np.abs(change).max() < 1e-4:
@@ -192,7 +206,7 @@ def learn_weights(rows: np.ndarray, toxic: np.ndarray, penalty: float = 1.0, ste
 
 def learn(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS, most_terms: int = LEXICON_TERMS) -> tuple[list[str], np.ndarray]:
     """The lexicon and its weights.  Without labels of both kinds no text is toxic."""
-    training = training_texts(docs, labels, most_texts)
+    training = stage(training_texts(docs, labels, most_texts), "training-texts")
     terms = learn_lexicon(training, most_terms)
     if not terms:
         return [], np.array([-3.0])
@@ -207,8 +221,8 @@ def learn(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS,
             })
 
     seen = training.mapInPandas(count, "toxic long, words long, terms array<int>, counts array<double>").collect()
-    rows = np.array([features(dict(zip(r.terms, r.counts)), r.words, len(terms)) for r in seen], np.float32)
-    return terms, learn_weights(rows, np.array([r.toxic for r in seen], float))
+    found = [(dict(zip(r.terms, r.counts)), r.words) for r in seen]
+    return terms, learn_weights(found, np.array([r.toxic for r in seen], float), len(terms))
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

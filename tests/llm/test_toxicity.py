@@ -35,6 +35,16 @@ def test_quotation_weighs_less():
     automaton = TermAutomaton(["badger"])
     assert term_counts("You badger!", automaton) == ({0: 1.0}, 2)
     assert term_counts('He said "you badger" to them', automaton)[0][0] < 0.5
+    # Abuse between two quotations, and after a mark that is never closed, counts in full.
+    assert term_counts('"Hello" she smiled. You badger! "Bye" she left.', automaton)[0] == {0: 1.0}
+    assert term_counts('A 5" pipe.\nYou badger! The "end".', automaton)[0] == {0: 1.0}
+    assert term_counts("Then „ein badger“ went", automaton)[0] == {0: 0.25}
+
+
+def test_digits_in_place_of_letters():
+    automaton = TermAutomaton(["badger"])
+    assert term_counts("You b4dger, badg3r", automaton)[0] == {0: 1.5}
+    assert term_counts("42 badger 42", automaton)[0] == {0: 1.0}
 
 
 def test_held_out_texts(spark):
