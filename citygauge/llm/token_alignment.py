@@ -87,6 +87,7 @@ class Aligner:
     def __init__(self, first: bytes, second: bytes) -> None:
         self.first, self.second = V.load(first, True), V.load(second)
         self.first_bytes, self.second_bytes = byte_level_bytes(self.first), piece_bytes(self.second)
+        self.first_sizes, self.second_sizes = ([len(x) for x in b] for b in (self.first_bytes, self.second_bytes))
         self.separate = V.has_separate_parts(self.first) and V.has_separate_parts(self.second)
         self.known: dict[str, int] = {}
         self.forget()
@@ -128,29 +129,77 @@ class Aligner:
             links += [a.ids[a0 + i] * WIDTH + b.ids[b0 + j] for i, j in overlaps(a_ends, b_ends)]
         return Alignment(len(a.ids), len(b.ids), groups, links)
 
-    def add(self, part: str) -> int:
-        found = self.align(" " + part)
+    def learn(self, new: list[str]) -> None:
+        """Align parts that weren't met before.
+
+        In plain ASCII every character is one byte, so tokens end where their sizes
+        say, and the parts are encoded together.
+        """
+        plain = [part for part in new if part.isascii()]
+        firsts, seconds = self.first.after_space(plain), self.second.after_space(plain)
+        for part, a, b in zip(plain, firsts, seconds):
+            spelled = (" " + part).encode()
+            same = b"".join(map(self.first_bytes.__getitem__, a)) == spelled == b"".join(map(self.second_bytes.__getitem__, b))
+            self.add(part, *(self.walked(a, b) if same else ("", 0, [])), len(a), len(b), same)
+        for part in new:
+            if not part.isascii():
+                found = self.align(" " + part)
+                if found:
+                    self.add(part, found.text(), len(found.groups), found.links, found.n_a, found.n_b, True)
+                else:
+                    self.add(part, "", 0, [], 0, 0, False)
+
+    def walked(self, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
+        """Text and number of the groups, and the links, in one walk along both sides."""
+        if len(a) == 1 or len(b) == 1:
+            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, [x * WIDTH + y for x in a for y in b]
+        sizes_a, sizes_b = self.first_sizes, self.second_sizes
+        i = j = i0 = j0 = 0
+        end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
+        groups, links = [], []
+        while True:
+            links.append(a[i] * WIDTH + b[j])
+            if end_a < end_b:
+                i += 1
+                end_a += sizes_a[a[i]]
+            elif end_b < end_a:
+                j += 1
+                end_b += sizes_b[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
+                if i == len(a):
+                    return ";".join(groups), len(groups), links
+                i0, j0 = i, j
+                end_a += sizes_a[a[i]]
+                end_b += sizes_b[b[j]]
+
+    def add(self, part: str, text: str, groups: int, links: list[int], n_a: int, n_b: int, spelled: bool) -> None:
         n = self.known[part] = len(self.texts)
-        self.texts.append(found.text() if found else "")
-        self.sizes[n] = (found.n_a, found.n_b, len(found.groups), len(found.links), 1) if found else 0
-        self.links.append(np.array(found.links if found else [], np.int64))
-        return n
+        self.texts.append(text)
+        self.sizes[n] = (n_a, n_b, groups, len(links), spelled)
+        self.links.append(np.array(links, np.int64))
 
-    def document(self, text: str | None) -> tuple[list[int], str, np.ndarray, np.ndarray]:
-        """Sizes, hash of the groups, and the linked pairs with the number of their links."""
+    def documents(self, texts: list[str | None]) -> list[tuple[list[int], str, np.ndarray, np.ndarray]]:
+        """Sizes, hash of the groups, and the linked pairs with the number of their links, of each text."""
         none = [0, 0, 0, 0], "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not text:
-            return none
-        parts = V.parts(text)
-        if self.separate:
-            if len(self.texts) + len(parts) > self.MOST:
-                self.forget()
-            if len(parts) <= self.MOST:
-                return self.joined(text, parts, none)
-        return self.whole(text, none)
+        cut = [V.parts(text) if text and self.separate else [] for text in texts]
+        new = set().union(*cut).difference(self.known)
+        if len(self.texts) + len(new) > self.MOST:
+            self.forget()
+            new = set().union(*cut)
+        if len(new) > self.MOST:
+            if len(texts) == 1:
+                return [self.whole(texts[0], none)]
+            return [found for text in texts for found in self.documents([text])]
+        self.learn(list(new))
+        return [
+            none if not text else self.joined(text, parts, none) if parts else self.whole(text, none)
+            for text, parts in zip(texts, cut)
+        ]
 
     def joined(self, text: str, parts: list[str], none: tuple) -> tuple:
-        numbers = [self.known[p] if p in self.known else self.add(p) for p in parts]
+        numbers = [self.known[part] for part in parts]
         different, often = np.unique(numbers, return_counts=True)
         sizes = self.sizes[different]
         if not sizes[:, 4].all():
@@ -229,7 +278,7 @@ def aligned_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 few = batch.slice(at, 500)
-                found = [both.document(text.as_py()) for text in few.column(1)]
+                found = both.documents(few.column(1).to_pylist())
                 sizes = np.array([f[0] for f in found], np.int64).reshape(-1, 4)
                 yield from filled({
                     "row": np.arange(row, row + len(found)), "doc_id": few.column(0),

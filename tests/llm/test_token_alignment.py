@@ -65,10 +65,10 @@ def brute_force(texts):
 def test_forgotten_parts_are_aligned_again():
     both = A.Aligner(V.read_vocabulary("byte_bpe_50k.json"), V.read_vocabulary("piece_bpe_32k.model"))
     texts = ["one two three", "two three four five", "one two three", "a b c d e f g h"]
-    before = [str(both.document(t)) for t in texts]
-    both.MOST = 5
+    before = str(both.documents(texts))
+    both.MOST = 5  # fewer than the parts of all texts, and than those of the last one
     both.forget()
-    assert [str(both.document(t)) for t in texts] == before
+    assert str(both.documents(texts)) == before
     assert len(both.texts) <= 5
 
 
