@@ -99,25 +99,24 @@ class Aligner:
         self.sizes = np.zeros((self.MOST, 5), np.int64)
         self.links: list[np.ndarray] = []
 
-    def tokens_a(self, text: str) -> Tokens:
-        found = self.first.tokenizer.encode(text, add_special_tokens=False)
-        return Tokens(found.ids, [end for _, end in found.offsets], [len(self.first_bytes[i]) for i in found.ids])
-
-    def tokens_b(self, text: str) -> Tokens:
-        """Tokens of a text that starts with a space, which the processor adds by itself."""
-        alone = len(text) == 1
-        found = self.second.processor.encode("a " if alone else text[1:], return_type="offset_mapping")
-        ids, offsets = (found["ids"][self.second.context :], [(0, 0)]) if alone else (found["ids"], found["offsets"])
-        ends = [end + 1 for _, end in offsets]
-        # All but the last byte token of a character have empty spans.
-        for n in range(len(offsets) - 2, -1, -1):
-            if offsets[n][0] == offsets[n][1]:
-                ends[n] = ends[n + 1]
-        return Tokens(ids, ends, [len(self.second_bytes[i]) for i in ids])
-
-    def align(self, text: str) -> Alignment | None:
+    def tokens(self, texts: list[str]) -> Iterator[tuple[Tokens, Tokens]]:
+        """Both sides' tokens of texts that start with a space, which the second library adds by itself."""
+        firsts = self.first.tokenizer.encode_batch(texts, add_special_tokens=False)
+        seconds = self.second.processor.encode([text[1:] for text in texts], return_type="offset_mapping", num_threads=1)
+        for first, second in zip(firsts, seconds):
+            a, b, offsets = first.ids, second["ids"], second["offsets"]
+            ends = [end + 1 for _, end in offsets]
+            # All but the last byte token of a character have empty spans.
+            for n in range(len(offsets) - 2, -1, -1):
+                if offsets[n][0] == offsets[n][1]:
+                    ends[n] = ends[n + 1]
+            yield (
+                Tokens(a, [end for _, end in first.offsets], [self.first_sizes[i] for i in a]),
+                Tokens(b, ends, [self.second_sizes[i] for i in b]),
+            )
+
+    def align(self, text: str, a: Tokens, b: Tokens) -> Alignment | None:
         """Groups and links of a text that starts with a space; None if the tokens don't spell it."""
-        a, b = self.tokens_a(text), self.tokens_b(text)
         spelled = text.encode("utf-8")
         if b"".join(self.first_bytes[i] for i in a.ids) != spelled or b"".join(self.second_bytes[i] for i in b.ids) != spelled:
             return None
@@ -141,13 +140,13 @@ class Aligner:
             spelled = (" " + part).encode()
             same = b"".join(map(self.first_bytes.__getitem__, a)) == spelled == b"".join(map(self.second_bytes.__getitem__, b))
             self.add(part, *(self.walked(a, b) if same else ("", 0, [])), len(a), len(b), same)
-        for part in new:
-            if not part.isascii():
-                found = self.align(" " + part)
-                if found:
-                    self.add(part, found.text(), len(found.groups), found.links, found.n_a, found.n_b, True)
-                else:
-                    self.add(part, "", 0, [], 0, 0, False)
+        others = [part for part in new if not part.isascii()]
+        for part, (a, b) in zip(others, self.tokens([" " + part for part in others])):
+            found = self.align(" " + part, a, b)
+            if found:
+                self.add(part, found.text(), len(found.groups), found.links, found.n_a, found.n_b, True)
+            else:
+                self.add(part, "", 0, [], 0, 0, False)
 
     def walked(self, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
         """Text and number of the groups, and the links, in one walk along both sides."""
@@ -211,7 +210,7 @@ class Aligner:
         return (often @ sizes[:, :4]).tolist(), digest, pairs, times
 
     def whole(self, text: str, none: tuple) -> tuple:
-        found = self.align(" " + text)
+        found = self.align(" " + text, *next(self.tokens([" " + text])))
         if found is None:
             return none
         pairs, times = np.unique(np.array(found.links, np.int64), return_counts=True)
