@@ -260,7 +260,13 @@ def cooling_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the five results and replace only the tables that pass."""
-    return Pub.publish_tables(spark, _five(_raw(spark, data_dir)), _outputs(spark, data_dir))
+    # Kept in memory, so that cleaning a result doesn't copy its transform into the cleaning rules.
+    results = {name: df.persist() for name, df in _five(_raw(spark, data_dir)).items()}
+    try:
+        return Pub.publish_tables(spark, results, _outputs(spark, data_dir))
+    finally:
+        for df in results.values():
+            df.unpersist()
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
