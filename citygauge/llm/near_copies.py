@@ -4,9 +4,14 @@ Each text becomes its set of five-word shingles.  One hash function deals the
 shingles into bins, the smallest of each bin is kept, and an empty bin borrows
 from the first filled one in its own random order (optimal densification).
 Bands of bins are bucket keys.  In each bucket every text is compared with one
-centre, on the full sets, so the number of pairs grows with the bucket and not
-with its square.  Buckets that still join texts of different groups take more
-centres, four times as many each time, until every such pair was compared.
+centre only, so the number of pairs grows with the bucket and not with its
+square.
+
+Buckets that still hold texts of different groups are mostly crowds that share
+a passage without being alike.  Their texts are compared through their rarest
+shingles: two texts that are alike share one among the rarest quarter of their
+sets, and what a crowd has in common is not rare.  Every comparison ends on the
+full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.llm.components import connected_components
@@ -28,7 +33,10 @@ SIMILAR_PERCENT = 75
 BANDS = 48
 BAND_BINS = 5
 
-SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>, bands array<long>"
+# Shingles are counted in this many cells to tell rare from common ones.
+COUNT_BITS = 18
+
+SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>, bands array<long>, parity array<long>"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -82,12 +90,24 @@ def band_keys(shingles: np.ndarray, order: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For every cell of a hash table whether it holds an odd number of the shingles.
+
+    There are at least two cells for each shingle.  Their number is a power of
+    two, so that the two halves of a table, combined by XOR, make the next smaller one.
+    """
+    cells = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits(held.astype(np.uint8) & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     def sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, order = WordHashes(), borrowing_order(BANDS * BAND_BINS)
         schema = pa.schema([
             ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
             ("shingles", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64())),
+            ("parity", pa.list_(pa.int64())),
         ])
         for part in parts:
             for at in range(0, part.num_rows, 200):
@@ -96,19 +116,80 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     own = shingle_set(text.as_py() or b"", hashes)
                     bands = band_keys(own, order) if len(own) else own
                     digest = xxhash.xxh128_digest(own.tobytes()) if len(own) else None
-                    rows.append((doc_id.as_py(), len(own), digest, own.view(np.int64), bands.view(np.int64)))
+                    rows.append((doc_id.as_py(), len(own), digest, own.view(np.int64), bands.view(np.int64), parity_bits(own)))
                 yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
     return docs.mapInArrow(sets, SETS)
 
 
+def may_be_alike() -> Column:
+    """Whether sizes and parity bits of two texts leave room for the similarity; it is false for no similar pair.
+
+    Every bit that differs stands for a shingle that only one of both has.
+    """
+    def folded(own: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(own))
+
+    differing = F.zip_with(folded("bits_a", "bits_b"), folded("bits_b", "bits_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    close = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
+    return close & ((100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b")))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("parity").alias(f"bits_{name}"))
+    # Full sets are moved only for the few pairs that pass on the small tables.
+    left = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(may_be_alike()).select("a", "b"), "candidates")
     one = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     other = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(one, "a").join(other, "b").filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
+    return left.join(one, "a").join(other, "b").filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """(node, component, shingle) for the rarest shingles of each text, one of which every similar text shares.
+
+    Texts that are alike have at least 75% of either set in common, so one of
+    the common shingles is among the first quarter of both sets in any order
+    that is the same for all texts.  The order is by the number of shingles in
+    the same cell of a table of fixed size, which the driver sends to all tasks.
+    """
+    cell = F.shiftrightunsigned("shingle", 64 - COUNT_BITS).alias("cell")
+    cells = texts.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[cells["cell"].to_numpy(np.int64)] = cells["count"]
+
+    def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            kept = []
+            for shingles in part.column(2):
+                own = shingles.values.to_numpy(zero_copy_only=False)
+                order = np.lexsort((own, counts[own.view(np.uint64) >> np.uint64(64 - COUNT_BITS)]))
+                kept.append(own[order[: len(own) * (100 - SIMILAR_PERCENT) // 100 + 1]])
+            yield pa.record_batch([part.column(0), part.column(1), pa.array(kept, pa.list_(pa.int64()))], names=["node", "component", "shingles"])
+
+    found = texts.select("node", "component", "shingles").mapInArrow(rarest, "node long, component long, shingles array<long>")
+    return found.select("node", "component", F.explode("shingles").alias("shingle"))
+
+
+def pairs_between_groups(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a shingle but belong to different groups.
+
+    The largest group at a shingle is only ever one side of a pair, so a crowd
+    of copies costs no comparisons among its own members.
+    """
+    sizes = rows.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("held", "component")).alias("most"), F.count("*").alias("groups"))
+    largest = largest.filter("groups > 1").select("shingle", F.col("most.component").alias("largest"))
+    rows = stage(rows.join(largest, "shingle"), "rare-shingles")
+    others = rows.filter("component != largest").select("shingle", F.col("node").alias("a"), F.col("component").alias("of"))
+    both = others.join(rows.withColumnRenamed("node", "b"), "shingle")
+    # Outside the largest group every pair is met from both sides; one is enough.
+    wanted = (F.col("of") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") > F.col("b")))
+    return both.filter(wanted).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -124,36 +205,23 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     # Equal sets need no comparison: the smallest id stands for all of them.
     equal = stage(filled.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = filled.join(equal.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
-    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    rows = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    rows = stage(rows.join(shared, "bucket"), "buckets")
-    texts = filled.select(F.col("doc_id").alias("node"), "shingles")
+    rows = stage(rows.join(shared.select("bucket", "low"), "bucket"), "buckets")
+    texts = filled.select(F.col("doc_id").alias("node"), "n_shingles", "shingles", "parity")
 
     pairs = rows.filter("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     links = stage(confirmed(pairs, texts), "links")
     groups = stage(connected_components(links), "groups")
-    slices = 1
-    while True:
-        labelled = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        spans = labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("held"))
-        rows_open = stage(labelled.join(spans.filter("first < last and held > 2").select("bucket"), "bucket"), "open-buckets")
-        if rows_open.isEmpty():
-            break
-        slices *= 4
-        own = F.pmod(F.xxhash64("node", F.lit(slices)), F.lit(slices))
-        centres = stage(rows_open.groupBy("bucket", own.alias("slice")).agg(
-            F.min(F.struct(F.col("node").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("m"))).alias("centre"),
-            F.countDistinct("node").alias("dealt"),
-        ).select("bucket", "centre.*", "dealt"), "centres")
-        close = 100 * F.least("n_shingles", "m") >= SIMILAR_PERCENT * F.greatest("n_shingles", "m")
-        pairs = rows_open.join(centres, "bucket").filter((F.col("component") != F.col("other")) & close)
-        more = stage(confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), texts), "links")
-        # A bucket whose every text was a centre has been compared in full.
-        unfinished = centres.filter("dealt > 1").select("bucket").distinct()
-        rows = rows_open.select("node", "n_shingles", "bucket").join(unfinished, "bucket")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = stage(connected_components(links), "groups")
+
+    labelled = rows.select("node", "bucket").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spans = labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("held"))
+    # In a bucket of two texts the centre was compared with the only other one.
+    undecided = labelled.join(spans.filter("first < last and held > 2").select("bucket"), "bucket").select("node", "component").distinct()
+    undecided = stage(texts.select("node", "shingles").join(undecided, "node"), "undecided")
+    more = stage(confirmed(pairs_between_groups(rarest_shingles(undecided)), texts), "links")
+    if not more.isEmpty():
+        groups = stage(connected_components(links.unionByName(more)), "groups")
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return (

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from citygauge.llm.near_copies import near_copy_groups, without_near_copies
+import numpy as np
+
+from citygauge.llm.near_copies import mixed, near_copy_groups, parity_bits, without_near_copies
 
 SCHEMA = "doc_id long, text string, node string, component int"
 
@@ -47,6 +49,34 @@ def test_groups_match_all_pairs(spark):
     assert {tuple(r) for r in found} == expected(rows)
 
 
+def test_crowds_that_share_a_passage_are_told_apart(spark):
+    # Made-up texts: half of each is one common passage, and every tenth has a near copy that isn't its neighbour.
+    chance = random.Random(11)
+    passage = " ".join(f"common{n}" for n in range(60))
+    rows = []
+    for n in range(200):
+        own = [f"own{n}x{k}" for k in range(60)]
+        rows.append((n, passage + " " + " ".join(own)))
+        if n % 10 == 0:
+            own[chance.randrange(60)] = "changed"
+            rows.append((1000 - n, passage + " " + " ".join(own)))
+    found = near_copy_groups(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)).collect()
+    copies = {1000 - n: n for n in range(0, 200, 10)}
+    assert {r.doc_id: r.component_id for r in found} == {i: copies.get(i, i) for i, _ in rows}
+
+
+def test_parity_bits_halve_and_bound_the_difference():
+    sets = [np.unique(mixed(np.arange(first, last, dtype=np.uint64))) for first, last in [(0, 0), (0, 1), (0, 300), (40, 330), (0, 70_000)]]
+    for one in sets:
+        bits = np.unpackbits(parity_bits(one).view(np.uint8))
+        assert len(bits) >= max(64, 2 * len(one))
+        half = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+        odd = np.bincount((one % np.uint64(len(half))).astype(np.int64), minlength=len(half)) % 2
+        assert (half == odd).all()
+    apart = np.unpackbits((parity_bits(sets[2]) ^ parity_bits(sets[3])).view(np.uint8)).sum()
+    assert 0 < apart <= len(np.setxor1d(sets[2], sets[3]))
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", None, 1)] * 2 + [(7, "A b c d e f", "x", None), (None, "a b c d e f", "x", 1)], SCHEMA)
     found = sorted(map(tuple, near_copy_groups(docs).collect()), key=str)
