@@ -142,11 +142,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     side = lambda name: texts.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("parity").alias(f"bits_{name}"))
     # Full sets are moved only for the few pairs that pass on the small tables.
     left = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(may_be_alike()).select("a", "b"), "candidates")
-    one = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    other = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    full = lambda name: texts.join(left.select(F.col(name).alias("node")).distinct(), "node", "left_semi").select(
+        F.col("node").alias(name), F.col("shingles").alias(f"of_{name}")
+    )
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return left.join(one, "a").join(other, "b").filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
+    return left.join(full("a"), "a").join(full("b"), "b").filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
@@ -218,7 +219,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     spans = labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("held"))
     # In a bucket of two texts the centre was compared with the only other one.
     undecided = labelled.join(spans.filter("first < last and held > 2").select("bucket"), "bucket").select("node", "component").distinct()
-    undecided = stage(texts.select("node", "shingles").join(undecided, "node"), "undecided")
+    # Written first, so that Spark knows their size before it chooses whether to move the full sets.
+    undecided = texts.select("node", "shingles").join(stage(undecided, "undecided"), "node")
     more = stage(confirmed(pairs_between_groups(rarest_shingles(undecided)), texts), "links")
     if not more.isEmpty():
         groups = stage(connected_components(links.unionByName(more)), "groups")
