@@ -70,6 +70,14 @@ def fingerprint(text: Column, digests: str) -> Column:
     return F.struct(F.length(text).alias("n_chars"), F.xxhash64(text).alias("hash"), sketch(digests).alias("cells"))
 
 
+def written(fingerprint: str) -> Column:
+    """A fingerprint as text: length, hash, and number:n:digest:check of each cell in use."""
+    cells = F.transform(f"{fingerprint}.cells", lambda cell, i: F.when(
+        (cell["n"] != 0) | (cell["digest"] != 0), F.concat_ws(":", i, cell["n"], F.hex(cell["digest"]), F.hex(cell["check"]))
+    ))
+    return F.concat_ws(" ", F.col(f"{fingerprint}.n_chars"), F.hex(f"{fingerprint}.hash"), cells)
+
+
 def differing(pairs: DataFrame) -> DataFrame:
     """(pair, differing): the digests that only one side holds, with n = 1 for those of ``one`` and -1 for those of ``other``.
 
@@ -161,5 +169,6 @@ def compare_versions(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all texts of ``documents`` and of an edited version of each."""
-    return compare_versions(read_table(spark, data_dir, "documents"))
+    """Fingerprints of all texts of ``documents`` and of an edited version of each, as text."""
+    compared = compare_versions(read_table(spark, data_dir, "documents"))
+    return compared.withColumns({name: written(name) for name in ("fingerprint", "edited_fingerprint")})

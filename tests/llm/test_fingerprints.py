@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from citygauge.llm.fingerprints import CELLS, compare_versions
+from citygauge.llm.fingerprints import CELLS, compare_versions, document_fingerprints
 
 
 def sentences(text):
@@ -53,3 +53,14 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a. b."), (1, "a. b."), (None, "c.")], schema)
     assert sorted(str(r.doc_id) for r in compare_versions(docs).collect()) == ["1", "1", "None"]
     assert compare_versions(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_documents_get_fingerprints_as_text(spark, scratch_dir):
+    rows = [(1, "a. b."), (2, "a. b."), (3, "a. c."), (4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = document_fingerprints(spark, scratch_dir)
+    assert dict(found.dtypes)["fingerprint"] == dict(found.dtypes)["edited_fingerprint"] == "string"
+    prints = {r.doc_id: r.fingerprint for r in found.collect()}
+    assert prints[1] == prints[2] != prints[3] and prints[4] == prints[5]
+    # Length, hash, and up to three cells for each of two sentences.
+    assert 4 <= len(prints[1].split(" ")) <= 8 and len(prints[4].split(" ")) == 2
