@@ -1,7 +1,8 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Packing is hierarchical.  Every task packs the documents of its own partition
-by best fit.  Sequences that come out nearly full are final.  The emptiest of
+Packing is hierarchical.  Pieces of documents are dealt to tasks by hash, so that
+each gets the same mix of lengths wherever the texts were stored, and every task
+packs its own by best fit.  Sequences that come out nearly full are final.  The emptiest of
 the others go up a tree as single items: fewer tasks each take more of them
 and pack them again, until one small task has seen what is left.
 """
@@ -28,7 +29,7 @@ END_OF_TEXT = 1
 
 # A sequence with less room than this share is final at once.
 NEARLY_FULL = 0.99
-# Sequences that one task of the tree packs again.  Every task hands at most a
+# Pieces or sequences that one task of the tree packs.  Every task hands at most a
 # tenth of that up, its emptiest ones, so each level has a tenth of the tasks;
 # the others are final as they are.  This bounds memory and drops no row.
 MERGED_PER_TASK = 20_000
@@ -135,10 +136,10 @@ def batches(columns: dict[str, np.ndarray]) -> list[pa.RecordBatch]:
     return pa.table(columns, schema=ARROW).to_batches(max_chunksize=100_000)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, merged: int) -> DataFrame:
-    """Tokenise the texts and pack those of each partition."""
+def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
+    """Tokenise the texts and cut the long ones.  Every piece is a sequence of its own, final if nearly full."""
 
-    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces_of(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_json)
         end = array("I", [END_OF_TEXT]).tobytes()
         doc_ids, pieces, starts, lengths, sums = [], array("i"), array("q"), array("q"), array("q")
@@ -155,14 +156,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, merged
         if not doc_ids:
             return
         sizes = np.array(lengths)
-        bins, places, filled = best_fit(sizes, capacity)
         yield from batches({
             "doc_id": doc_ids, "piece": np.array(pieces), "start": np.array(starts), "length": sizes,
-            "ids_crc32": np.array(sums), "sequence_id": bins + sequence_base(0), "offset": places,
-            "filled": filled[bins], "open": still_open(filled, capacity, merged // 10)[bins],
+            "ids_crc32": np.array(sums), "sequence_id": np.arange(len(sizes)) + sequence_base(0),
+            "offset": np.zeros(len(sizes), np.int64), "filled": sizes, "open": sizes < NEARLY_FULL * capacity,
         })
 
-    return docs.mapInArrow(pack, PACKED)
+    return docs.mapInArrow(pieces_of, PACKED)
 
 
 def packed_again(packed: DataFrame, level: int, tasks: int, capacity: int, merged: int) -> DataFrame:
@@ -200,7 +200,7 @@ def pack_documents(
     no rows, and columns other than the id and the text are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    packed = stage(tokenized_pieces(texts, tokenizer_json, capacity, merged), "packed")
+    packed = stage(tokenized_pieces(texts, tokenizer_json, capacity), "pieces")
     done = [packed.filter(~F.col("open"))]
     level = 0
     while True:

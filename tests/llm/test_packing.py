@@ -66,6 +66,14 @@ def test_sequences_are_nearly_full(spark, vocabulary):
     assert sequences <= 1.01 * tokens / 128 + 1
 
 
+def test_texts_stored_apart_by_length_are_packed_together(spark, vocabulary):
+    # Two long texts never share a sequence, so each needs a short one from the other partition.
+    texts = [(n, "tree " * (79 if n < 400 else 47)) for n in range(800)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts], SCHEMA).repartitionByRange(2, "doc_id")
+    sequences, _ = check(packing.pack_documents(docs, vocabulary, 128).collect(), texts, vocabulary, 128)
+    assert sequences == 400
+
+
 def test_empty_table(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).collect() == []
 
