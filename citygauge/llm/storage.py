@@ -15,11 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session without that setting (a local run) gets a folder of its own.
+    A local session without that setting gets a folder of its own.  A cluster
+    needs the setting, because its executors can't read each other's folders.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="citygauge-checkpoints-"))
     return context.getCheckpointDir()
 
