@@ -11,18 +11,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.llm.storage import read_table, stage
-from citygauge.llm.words import bound
 
 # Cells in each of a sketch's three tables: enough for about 25 differing sentences.
 CELLS = 12
 # A comparison that fails is made again with its digests dealt into sketches of about this many.
 DIGESTS = 16
-# Few digests that fail together are parted at once with so many.
-LEAST_PARTS = 16
+# How many sketches one failure is dealt into; those that fail are dealt again.
+LEAST_PARTS, MOST_PARTS = 4, 64
+# Runs of neighbouring ids for each shuffle partition.
+RUNS = 8
 
 FOUND = "array<struct<n:int,digest:bigint>>"
 PLACED = "array<struct<n:int,digest:bigint,check:bigint,one:bigint,two:bigint,three:bigint>>"
@@ -31,19 +32,18 @@ PLACES = f"""
 'digest', {{digest}}, 'check', xxhash64({{digest}}, 'check'), 'one', pmod(xxhash64({{digest}}, 0), {CELLS}L),
 'two', {CELLS} + pmod(xxhash64({{digest}}, 1), {CELLS}L), 'three', {2 * CELLS} + pmod(xxhash64({{digest}}, 2), {CELLS}L)
 """
-# The one-element arrays make Spark work out the digests and their cells once and not for every cell.
-SKETCH = f"""
-transform(array(transform({{digests}}, d -> named_struct({PLACES.format(digest="d")}))),
-    own -> transform(sequence(0, {3 * CELLS - 1}), i -> aggregate(filter(own, d -> d.one = i or d.two = i or d.three = i),
-        named_struct('n', 0, 'digest', 0L, 'check', 0L),
-        (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check))))[0]
-"""
-SUBTRACTED = """
-zip_with(one_cells, other_cells, (a, b) -> named_struct('n', a.n - b.n, 'digest', a.digest ^ b.digest, 'check', a.check ^ b.check))
+TABLE = f"""
+transform(sequence({{first}}, {{first}} + {CELLS - 1}), i -> aggregate(filter(own, d -> d.{{table}} = i),
+    named_struct('n', 0, 'digest', 0L, 'check', 0L),
+    (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))
 """
+TABLES = ", ".join(TABLE.format(table=table, first=n * CELLS) for n, table in enumerate(("one", "two", "three")))
+# The one-element arrays make Spark work out the digests and their cells once and not for every cell.
+SKETCH = f"transform(array(transform({{digests}}, d -> named_struct({PLACES.format(digest='d')}))), own -> concat({TABLES}))[0]"
+SUBTRACTED = "zip_with({one}, {other}, (a, b) -> named_struct('n', a.n - b.n, 'digest', a.digest ^ b.digest, 'check', a.check ^ b.check))"
 # Odd steps read the cells that hold one digest, even steps take those digests out everywhere.
 PEELED = f"""
-aggregate(sequence(1, 40), named_struct('left', difference, 'single', cast(array() as {PLACED}), 'found', cast(array() as {FOUND}), 'going', true),
+aggregate(sequence(1, 40), named_struct('left', {{difference}}, 'single', cast(array() as {PLACED}), 'found', cast(array() as {FOUND}), 'going', true),
     (s, step) -> if(not s.going, s, if(step % 2 = 1,
         named_struct('left', s.left, 'single', transform(array_distinct(transform(
             filter(s.left, c -> abs(c.n) = 1 and xxhash64(c.digest, 'check') = c.check), c -> named_struct('n', c.n, 'digest', c.digest))),
@@ -52,6 +52,24 @@ aggregate(sequence(1, 40), named_struct('left', difference, 'single', cast(array
             (c, d) -> named_struct('n', c.n - d.n, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))),
             'single', cast(array() as {PLACED}), 'found', concat(s.found, transform(s.single, d -> named_struct('n', d.n, 'digest', d.digest))), 'going', size(s.single) > 0))))
 """
+# One attempt at each open comparison: what its sketches give away, and whether that is everything.
+ATTEMPTS = f"""
+transform(open, p -> transform(array({PEELED.format(difference="{difference}")}), s -> named_struct('of', p.of, 'one', p.one, 'other', p.other,
+    'found', s.found, 'solved', not exists(s.left, c -> c.n != 0 or c.digest != 0)))[0])
+"""
+FIRST_ATTEMPTS = ATTEMPTS.format(difference=SUBTRACTED.format(one="p.one_cells", other="p.other_cells"))
+LATER_ATTEMPTS = ATTEMPTS.format(difference=SUBTRACTED.format(one=SKETCH.format(digests="p.one"), other=SKETCH.format(digests="p.other")))
+SOLVED = """
+concat(found, flatten(transform(filter(attempts, a -> a.solved), a -> transform(a.found, f -> named_struct('of', a.of, 'n', f.n, 'digest', f.digest)))))
+"""
+# Every failed comparison, dealt into smaller ones by another hash of the digests each time.
+DEALT = f"""
+flatten(transform(filter(attempts, a -> not a.solved), a -> transform(
+    array(int(least({MOST_PARTS}, greatest({LEAST_PARTS}, ceil((size(a.one) + size(a.other)) / {DIGESTS}))))),
+    parts -> filter(transform(sequence(0, parts - 1), k -> named_struct('of', a.of,
+        'one', filter(a.one, d -> pmod(xxhash64(d, 'part', {{depth}}), parts) = k),
+        'other', filter(a.other, d -> pmod(xxhash64(d, 'part', {{depth}}), parts) = k))), p -> size(p.one) + size(p.other) > 0))[0]))
+"""
 
 
 def sentence_digests(text: Column) -> Column:
@@ -60,14 +78,9 @@ def sentence_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
 
 
-def sketch(digests: str) -> Column:
-    """The cells (n, digest, check) of an array of distinct digests."""
-    return F.expr(SKETCH.format(digests=digests))
-
-
-def fingerprint(text: Column, digests: str) -> Column:
-    """The length and hash of a text and the cells of its sentences.  Any two fingerprints can be subtracted."""
-    return F.struct(F.length(text).alias("n_chars"), F.xxhash64(text).alias("hash"), sketch(digests).alias("cells"))
+def fingerprint(text: str, cells: str) -> Column:
+    """The length and hash of a text and the cells (n, digest, check) of its sentences.  Any two fingerprints can be subtracted."""
+    return F.struct(F.length(text).alias("n_chars"), F.xxhash64(text).alias("hash"), F.col(cells).alias("cells"))
 
 
 def written(fingerprint: str) -> Column:
@@ -78,47 +91,66 @@ def written(fingerprint: str) -> Column:
     return F.concat_ws(" ", F.col(f"{fingerprint}.n_chars"), F.hex(f"{fingerprint}.hash"), cells)
 
 
-def differing(pairs: DataFrame) -> DataFrame:
-    """(pair, differing): the digests that only one side holds, with n = 1 for those of ``one`` and -1 for those of ``other``.
+def attempted(rows: DataFrame, attempts: str, depth: int) -> DataFrame:
+    """``rows`` with the differences that one attempt finds added to ``found``, and what failed dealt anew in ``open``."""
+    tried = rows.withColumn("attempts", F.expr(attempts)).drop("open")
+    return tried.withColumns({"found": F.expr(SOLVED), "open": F.expr(DEALT.format(depth=depth))}).drop("attempts")
+
 
-    ``pairs`` has pair, the digests ``one`` and ``other`` and their sketches
-    ``one_cells`` and ``other_cells``.  The digests are looked at only where
-    the sketches are too small for the difference.
+def differing(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``found`` (of, n, digest): the digests that only one side of a comparison holds.
+
+    ``open`` lists a row's comparisons: a number ``of``, the digests ``one``
+    and ``other``, and their sketches ``one_cells`` and ``other_cells``.  n is
+    1 for digests of ``one`` and -1 for those of ``other``.  The digests
+    are looked at only where the sketches are too small for the difference.
     """
+    rows = rows.withColumn("found", F.expr("cast(array() as array<struct<of:int,n:int,digest:bigint>>)"))
+    rows = attempted(rows, FIRST_ATTEMPTS, 0)
     done, depth = [], 0
     while True:
-        unsolved = lambda p: F.exists(p["left"], lambda c: (c["n"] != 0) | (c["digest"] != 0))
-        # Only failures need their digests again.
-        outcome = bound(F.expr(PEELED), lambda p: F.struct(
-            F.when(~unsolved(p), p["found"]).alias("found"), F.when(unsolved(p), F.col("one")).alias("one"), F.when(unsolved(p), F.col("other")).alias("other")
-        ))
-        result = stage(pairs.withColumn("difference", F.expr(SUBTRACTED)).select("pair", outcome.alias("outcome")).select("pair", "outcome.*"), "peeled")
-        done.append(result.filter("found is not null").select("pair", "found"))
-        failed = result.filter("found is null")
-        if failed.isEmpty():
-            break
         depth += 1
-        parts = F.greatest(F.ceil((F.size("one") + F.size("other")) / DIGESTS), F.lit(LEAST_PARTS))
-        marked = lambda name, n: F.transform(name, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
-        sides = F.concat(marked("one", 1), marked("other", -1))
-        part = F.pmod(F.xxhash64("side.digest", F.lit(f"part {depth}")), F.col("parts")).alias("part")
-        side = lambda n: F.collect_list(F.when(F.col("side.n") == n, F.col("side.digest")))
-        dealt = failed.select("pair", parts.alias("parts"), F.explode(sides).alias("side")).groupBy("pair", part).agg(side(1).alias("one"), side(-1).alias("other"))
-        pairs = dealt.withColumn("one_cells", sketch("one")).withColumn("other_cells", sketch("other"))
-    return reduce(DataFrame.union, done).groupBy("pair").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("differing"))
-
-
-def following_ids(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id) for every distinct id; the first follows the last."""
-    ids = docs.select("doc_id").filter("doc_id is not null").distinct()
-    ids = stage(ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "ids")
-    # One row per partition: where the next one begins.
-    begins = ids.groupBy("part").agg(F.min("doc_id").alias("begin"))
-    order = Window.orderBy("part")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    begins = begins.select("part", F.coalesce(F.lead("begin").over(order), F.first("begin").over(whole)).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return ids.withColumn("inside", inside).join(begins, "part").select("doc_id", F.coalesce("inside", "after").alias("next_id"))
+        rows = stage(attempted(rows, LATER_ATTEMPTS, depth), "compared")
+        done.append(rows.filter("size(open) = 0").drop("open"))
+        rows = rows.filter("size(open) > 0")
+        if rows.isEmpty():
+            return reduce(DataFrame.union, done)
+
+
+def run_starts(docs: DataFrame) -> list[int]:
+    """The first ids of runs of neighbouring ids with about equally many rows, a few for each shuffle partition."""
+    runs = RUNS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = docs.select("doc_id").filter("doc_id is not null")
+    cuts = ids.agg(F.percentile_approx("doc_id", [n / runs for n in range(1, runs)], 10 * runs)).first()[0] or []
+    return sorted(row.start for row in ids.groupBy(place(sorted(set(cuts)))).agg(F.min("doc_id").alias("start")).collect())
+
+
+def place(starts: list[int]) -> Column:
+    """How many of the ascending ``starts`` are at most doc_id, by halving steps."""
+    steps = [2**n for n in reversed(range(len(starts).bit_length()))]
+    known = F.array(*map(F.lit, starts)).cast("array<bigint>")
+    return F.aggregate(F.array(*map(F.lit, steps)).cast("array<int>"), F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) with digests, cells and the ``next`` document's (text, digests, cells).
+
+    Texts move once, to the run of neighbouring ids they belong to.  The first
+    document of a run also goes to the end of the run before it.
+    """
+    starts = run_starts(docs)
+    run, runs = F.col("run"), F.lit(max(len(starts), 1))
+    # Rows without an id are spread by their text.
+    placed = docs.withColumn("run", F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), runs)).otherwise(place(starts) - 1).cast("int"))
+    begins = F.get(F.array(*map(F.lit, starts)).cast("array<bigint>"), F.greatest(run, F.lit(0))) == F.col("doc_id")
+    both = F.when(begins, F.array(run, F.pmod(run - 1, runs))).otherwise(F.array(run))
+    dealt = placed.select("doc_id", "text", F.posexplode(both).alias("guest", "run")).repartition("run")
+    sketched = dealt.withColumn("digests", sentence_digests(F.col("text"))).withColumn("cells", F.expr(SKETCH.format(digests="digests")))
+    order = "over (partition by run order by guest, doc_id, text)"
+    # Only the first row of each id can be a next document.
+    first = sketched.withColumn("first", F.expr(f"not (lag(doc_id) {order} <=> doc_id and lag(guest) {order} <=> guest)"))
+    following = F.expr(f"lead(if(first, struct(text, digests, cells), null)) ignore nulls {order}")
+    return first.withColumn("next", following).filter("guest = 0").drop("guest", "run", "first")
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -128,43 +160,43 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     document's.  Likeness is the share of sentences in common, 1 for two empty
     texts.  ``edited_differing`` and ``next_differing`` list the digests of the
     other sentences: n is 1 for those only the text holds, -1 for those only the
-    edited version or the next text holds.  Null texts count as empty.  Of rows that share an id, the smallest
+    edited version or the next text holds.  Ids are whole numbers.  Null texts count as empty.  Of rows that share an id, the smallest
     text is the one that others see as next; rows without an id have an empty
     next text.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    following = stage(following_ids(texts), "following")
-    after = texts.groupBy("doc_id").agg(F.min("text").alias("next_text")).withColumnRenamed("doc_id", "next_id")
-    both = texts.join(following, "doc_id", "left").join(after, "next_id", "left").withColumn("next_text", F.coalesce("next_text", F.lit("")))
+    texts = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    has_next = F.col("doc_id").isNotNull()
+    no_digests = F.array().cast("array<bigint>")
+    texts = texts.select(
+        "doc_id", "text", "digests", "cells", F.when(has_next, F.col("next.text")).otherwise("").alias("next_text"),
+        F.when(has_next, F.col("next.digests")).otherwise(no_digests).alias("next_digests"),
+        F.when(has_next, F.col("next.cells")).otherwise(F.expr(SKETCH.format(digests="cast(array() as array<bigint>)"))).alias("next_cells"),
+    )
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
-    both = both.withColumn("edited", edited).select(
-        "doc_id", "text", "edited", *[sentence_digests(F.col(name)).alias(f"{name}_digests") for name in ("text", "edited", "next_text")]
-    )
-    sketched = stage(both.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text"), "text_digests").alias("fingerprint"), fingerprint(F.col("edited"), "edited_digests").alias("edited_fingerprint"),
-        sketch("next_text_digests").alias("next_cells"), "text_digests", "edited_digests", "next_text_digests",
-    ), "fingerprints")
-    others = F.explode(F.array(
-        F.struct(F.lit(0).alias("of"), F.col("edited_digests").alias("other"), F.col("edited_fingerprint.cells").alias("other_cells")),
-        F.struct(F.lit(1).alias("of"), F.col("next_text_digests").alias("other"), F.col("next_cells").alias("other_cells")),
-    ))
-    pairs = sketched.select("row", F.col("text_digests").alias("one"), F.col("fingerprint.cells").alias("one_cells"), others.alias("o"))
-    pairs = pairs.select(F.struct("row", "o.of").alias("pair"), "one", "one_cells", "o.other", "o.other_cells")
-    found = differing(pairs).groupBy("pair.row").agg(*[
-        F.max(F.when(F.col("pair.of") == n, F.col("differing"))).alias(name) for n, name in enumerate(("edited_differing", "next_differing"))
+    texts = texts.withColumn("edited", edited).withColumn("edited_digests", sentence_digests(F.col("edited")))
+    texts = texts.withColumn("edited_cells", F.expr(SKETCH.format(digests="edited_digests")))
+    comparisons = F.array(*[
+        F.struct(F.lit(n).alias("of"), F.col("digests").alias("one"), F.col(f"{other}_digests").alias("other"), F.col("cells").alias("one_cells"), F.col(f"{other}_cells").alias("other_cells"))
+        for n, other in enumerate(("edited", "next"))
     ])
+    compared = differing(texts.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("text", "cells").alias("fingerprint"), fingerprint("edited", "edited_cells").alias("edited_fingerprint"),
+        (F.size("digests") + F.size("edited_digests")).alias("edited_total"), (F.size("digests") + F.size("next_digests")).alias("next_total"),
+        comparisons.alias("open"),
+    ))
+    for n, other in enumerate(("edited", "next")):
+        compared = compared.withColumn(f"{other}_differing", F.expr(f"array_sort(transform(filter(found, f -> f.of = {n}), f -> struct(f.n, f.digest)))"))
 
-    def likeness(other: str, found: str) -> Column:
-        # Of a + b sentences, those in common count twice and the differing ones once.
-        total = F.size("text_digests") + F.size(other)
-        return F.when(total == 0, 1.0).otherwise((total - F.size(found)) / (total + F.size(found)))
+    def likeness(other: str) -> Column:
+        # Of all sentences of both, those in common count twice and the differing ones once.
+        total, found = F.col(f"{other}_total"), F.size(f"{other}_differing")
+        return F.when(total == 0, 1.0).otherwise((total - found) / (total + found))
 
-    return sketched.join(found, "row").select(
+    return compared.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness("edited_digests", "edited_differing").alias("near_edited"), likeness("next_text_digests", "next_differing").alias("near_next"),
-        "edited_differing", "next_differing",
+        likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), "edited_differing", "next_differing",
     )
 
 
