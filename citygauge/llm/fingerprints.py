@@ -26,7 +26,6 @@ LEAST_PARTS, MOST_PARTS = 4, 64
 RUNS = 8
 
 FOUND = "array<struct<n:int,digest:bigint>>"
-PLACED = "array<struct<n:int,digest:bigint,check:bigint,one:bigint,two:bigint,three:bigint>>"
 # A digest's check and its cell in each table.
 PLACES = f"""
 'digest', {{digest}}, 'check', xxhash64({{digest}}, 'check'), 'one', pmod(xxhash64({{digest}}, 0), {CELLS}L),
@@ -35,40 +34,42 @@ PLACES = f"""
 TABLE = f"""
 transform(sequence({{first}}, {{first}} + {CELLS - 1}), i -> aggregate(filter(own, d -> d.{{table}} = i),
     named_struct('n', 0, 'digest', 0L, 'check', 0L),
-    (c, d) -> named_struct('n', c.n + 1, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))
+    (c, d) -> named_struct('n', c.n + d.n, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))
 """
-TABLES = ", ".join(TABLE.format(table=table, first=n * CELLS) for n, table in enumerate(("one", "two", "three")))
+TABLES = f"concat({', '.join(TABLE.format(table=table, first=n * CELLS) for n, table in enumerate(('one', 'two', 'three')))})"
 # The one-element arrays make Spark work out the digests and their cells once and not for every cell.
-SKETCH = f"transform(array(transform({{digests}}, d -> named_struct({PLACES.format(digest='d')}))), own -> concat({TABLES}))[0]"
+SKETCH = f"transform(array(transform({{digests}}, d -> named_struct('n', 1, {PLACES.format(digest='d')}))), own -> {TABLES})[0]"
 SUBTRACTED = "zip_with({one}, {other}, (a, b) -> named_struct('n', a.n - b.n, 'digest', a.digest ^ b.digest, 'check', a.check ^ b.check))"
-# Odd steps read the cells that hold one digest, even steps take those digests out everywhere.
+# Each step reads the cells that hold one digest and takes those digests out everywhere.  What eight steps leave is dealt anew.
 PEELED = f"""
-aggregate(sequence(1, 40), named_struct('left', {{difference}}, 'single', cast(array() as {PLACED}), 'found', cast(array() as {FOUND}), 'going', true),
-    (s, step) -> if(not s.going, s, if(step % 2 = 1,
-        named_struct('left', s.left, 'single', transform(array_distinct(transform(
-            filter(s.left, c -> abs(c.n) = 1 and xxhash64(c.digest, 'check') = c.check), c -> named_struct('n', c.n, 'digest', c.digest))),
-            d -> named_struct('n', d.n, {PLACES.format(digest="d.digest")})), 'found', s.found, 'going', true),
-        named_struct('left', if(size(s.single) = 0, s.left, transform(s.left, (cell, i) -> aggregate(filter(s.single, d -> d.one = i or d.two = i or d.three = i), cell,
-            (c, d) -> named_struct('n', c.n - d.n, 'digest', c.digest ^ d.digest, 'check', c.check ^ d.check)))),
-            'single', cast(array() as {PLACED}), 'found', concat(s.found, transform(s.single, d -> named_struct('n', d.n, 'digest', d.digest))), 'going', size(s.single) > 0))))
+aggregate(sequence(1, 8), named_struct('left', {{difference}}, 'found', cast(array() as {FOUND}), 'going', true),
+    (s, step) -> if(not s.going, s, transform(array(transform(array_distinct(transform(
+        filter(s.left, c -> abs(c.n) = 1 and xxhash64(c.digest, 'check') = c.check), c -> named_struct('n', c.n, 'digest', c.digest))),
+        d -> named_struct('n', d.n, {PLACES.format(digest="d.digest")}))),
+        own -> if(size(own) = 0, named_struct('left', s.left, 'found', s.found, 'going', false), named_struct(
+            'left', {SUBTRACTED.format(one="s.left", other=TABLES)},
+            'found', concat(s.found, transform(own, d -> named_struct('n', d.n, 'digest', d.digest))), 'going', true)))[0]))
 """
-# One attempt at each open comparison: what its sketches give away, and whether that is everything.
+# One attempt at each open comparison: what its cells give away, and whether that is everything.
 ATTEMPTS = f"""
-transform(open, p -> transform(array({PEELED.format(difference="{difference}")}), s -> named_struct('of', p.of, 'one', p.one, 'other', p.other,
+transform(open, p -> transform(array({PEELED.format(difference="{difference}")}), s -> named_struct('of', p.of, 'digests', p.digests,
     'found', s.found, 'solved', not exists(s.left, c -> c.n != 0 or c.digest != 0)))[0])
 """
-FIRST_ATTEMPTS = ATTEMPTS.format(difference=SUBTRACTED.format(one="p.one_cells", other="p.other_cells"))
-LATER_ATTEMPTS = ATTEMPTS.format(difference=SUBTRACTED.format(one=SKETCH.format(digests="p.one"), other=SKETCH.format(digests="p.other")))
+FIRST_ATTEMPTS = ATTEMPTS.format(difference="p.difference")
+# Adding the other side's digests with n = -1 gives the same cells as subtracting its sketch.
+LATER_ATTEMPTS = ATTEMPTS.format(difference=f"""
+transform(array(transform(p.digests, d -> named_struct('n', d.n, {PLACES.format(digest="d.digest")}))), own -> {TABLES})[0]
+""")
 SOLVED = """
 concat(found, flatten(transform(filter(attempts, a -> a.solved), a -> transform(a.found, f -> named_struct('of', a.of, 'n', f.n, 'digest', f.digest)))))
 """
 # Every failed comparison, dealt into smaller ones by another hash of the digests each time.
 DEALT = f"""
 flatten(transform(filter(attempts, a -> not a.solved), a -> transform(
-    array(int(least({MOST_PARTS}, greatest({LEAST_PARTS}, ceil((size(a.one) + size(a.other)) / {DIGESTS}))))),
-    parts -> filter(transform(sequence(0, parts - 1), k -> named_struct('of', a.of,
-        'one', filter(a.one, d -> pmod(xxhash64(d, 'part', {{depth}}), parts) = k),
-        'other', filter(a.other, d -> pmod(xxhash64(d, 'part', {{depth}}), parts) = k))), p -> size(p.one) + size(p.other) > 0))[0]))
+    array(int(least({MOST_PARTS}, greatest({LEAST_PARTS}, ceil(size(a.digests) / {DIGESTS}))))),
+    parts -> transform(array(transform(a.digests, d -> named_struct('n', d.n, 'digest', d.digest, 'part', pmod(xxhash64(d.digest, {{depth}}, 'part'), parts)))),
+        own -> transform(sequence(0, parts - 1), k -> named_struct('of', a.of, 'digests',
+            transform(filter(own, d -> d.part = k), d -> named_struct('n', d.n, 'digest', d.digest)))))[0])[0]))
 """
 
 
@@ -100,10 +101,10 @@ def attempted(rows: DataFrame, attempts: str, depth: int) -> DataFrame:
 def differing(rows: DataFrame) -> DataFrame:
     """``rows`` with ``found`` (of, n, digest): the digests that only one side of a comparison holds.
 
-    ``open`` lists a row's comparisons: a number ``of``, the digests ``one``
-    and ``other``, and their sketches ``one_cells`` and ``other_cells``.  n is
-    1 for digests of ``one`` and -1 for those of ``other``.  The digests
-    are looked at only where the sketches are too small for the difference.
+    ``open`` lists a row's comparisons: a number ``of``, the ``difference`` of
+    two sketches, and the ``digests`` (n, digest) of both sides, where n is 1 for
+    one side and -1 for the other.  The digests are looked at only where the
+    sketches are too small for the difference.
     """
     rows = rows.withColumn("found", F.expr("cast(array() as array<struct<of:int,n:int,digest:bigint>>)"))
     rows = attempted(rows, FIRST_ATTEMPTS, 0)
@@ -176,10 +177,10 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
     texts = texts.withColumn("edited", edited).withColumn("edited_digests", sentence_digests(F.col("edited")))
     texts = texts.withColumn("edited_cells", F.expr(SKETCH.format(digests="edited_digests")))
-    comparisons = F.array(*[
-        F.struct(F.lit(n).alias("of"), F.col("digests").alias("one"), F.col(f"{other}_digests").alias("other"), F.col("cells").alias("one_cells"), F.col(f"{other}_cells").alias("other_cells"))
-        for n, other in enumerate(("edited", "next"))
-    ])
+    comparisons = F.expr("array({}, {})".format(*[f"""
+        named_struct('of', {n}, 'digests', concat(transform(digests, d -> named_struct('n', 1, 'digest', d)), transform({other}_digests, d -> named_struct('n', -1, 'digest', d))),
+            'difference', {SUBTRACTED.format(one="cells", other=f"{other}_cells")})
+    """ for n, other in enumerate(("edited", "next"))]))
     compared = differing(texts.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint("text", "cells").alias("fingerprint"), fingerprint("edited", "edited_cells").alias("edited_fingerprint"),
