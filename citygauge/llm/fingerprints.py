@@ -118,9 +118,13 @@ def differing(rows: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, done)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_starts(docs: DataFrame) -> list[int]:
     """The first ids of runs of neighbouring ids with about equally many rows, a few for each shuffle partition."""
-    runs = RUNS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = RUNS * shuffle_partitions(docs)
     ids = docs.select("doc_id").filter("doc_id is not null")
     cuts = ids.agg(F.percentile_approx("doc_id", [n / runs for n in range(1, runs)], 10 * runs)).first()[0] or []
     return sorted(row.start for row in ids.groupBy(place(sorted(set(cuts)))).agg(F.min("doc_id").alias("start")).collect())
@@ -145,7 +149,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     placed = docs.withColumn("run", F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), runs)).otherwise(place(starts) - 1).cast("int"))
     begins = F.get(F.array(*map(F.lit, starts)).cast("array<bigint>"), F.greatest(run, F.lit(0))) == F.col("doc_id")
     both = F.when(begins, F.array(run, F.pmod(run - 1, runs))).otherwise(F.array(run))
-    dealt = placed.select("doc_id", "text", F.posexplode(both).alias("guest", "run")).repartition("run")
+    # Sketches take far longer than reading, so small partitions are not to be merged: hence the number.
+    dealt = placed.select("doc_id", "text", F.posexplode(both).alias("guest", "run")).repartition(shuffle_partitions(docs), "run")
     sketched = dealt.withColumn("digests", sentence_digests(F.col("text"))).withColumn("cells", F.expr(SKETCH.format(digests="digests")))
     order = "over (partition by run order by guest, doc_id, text)"
     # Only the first row of each id can be a next document.
