@@ -5,10 +5,13 @@ shingle places a window of the item's length on the text.  Windows and items
 get 64-bit SimHash fingerprints, cut into 16 blocks.  Two fingerprints that
 differ in at most 15 bits agree in a block, so joining on the blocks finds all
 of them.  The share of common shingles, counted with repeats, then decides.
+An item of fewer than five words is a single shingle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,8 @@ transform(sequence(0, 15), block -> aggregate(sequence(0, 3), 0, (value, bit) ->
 def fingerprinted(pieces: DataFrame) -> DataFrame:
     """``pieces`` (with ``words``) and their ``shingles`` and SimHash ``blocks``."""
     hashed = pieces.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    return hashed.withColumn("blocks", F.expr(BLOCKS)).withColumn("shingles", shingles("words")).drop("hashes", "words")
+    own = F.when(F.size("words") < SHINGLE_WORDS, F.array(F.xxhash64("words"))).otherwise(shingles("words"))
+    return hashed.withColumn("blocks", F.expr(BLOCKS)).withColumn("shingles", own).drop("hashes", "words")
 
 
 def shared_shingles(one: str, other: str):
@@ -41,18 +45,21 @@ def shared_shingles(one: str, other: str):
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, start, n_words): the best passage for every item that a document holds.
 
-    ``start`` counts words from 0.  Items under five words are too short to
-    prove anything and are ignored, as are rows without an id or text.  Rows
+    ``start`` counts words from 0.  Items under five words are found where all
+    their words follow each other.  Rows without an id or words are ignored.  Rows
     that share an id are one document.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
+    items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter("item_id is not null and size(words) > 0")
     items = stage(fingerprinted(items.withColumn("n_words", F.size("words"))), "benchmark-items")
     anchors = items.select("n_words", F.posexplode("shingles").alias("back", "shingle")).distinct()
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
 
     texts = docs.filter("doc_id is not null").select("doc_id", words(F.col("text")).alias("words"))
-    placed = texts.select("doc_id", F.posexplode(shingles("words")).alias("at", "shingle")).join(anchors, "shingle")
+    # The few lengths of short items, usually none, each need runs of their own.
+    short = [row.n_words for row in items.filter(F.col("n_words") < SHINGLE_WORDS).select("n_words").distinct().collect()]
+    runs = [texts.select("doc_id", F.posexplode(shingles("words", length)).alias("at", "shingle")) for length in (SHINGLE_WORDS, *short)]
+    placed = reduce(DataFrame.union, runs).join(anchors, "shingle")
     start = F.greatest(F.col("at") - F.col("back"), F.lit(0))
     windows = placed.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "n_words")).alias("windows"))
     windows = stage(windows, "benchmark-windows")
@@ -74,8 +81,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    """``docs`` without the documents that hold a benchmark passage.
+
+    A few common words prove no leak, so items under five words remove nothing.
+    """
+    found = benchmark_passages(docs, benchmark).filter(F.col("n_words") >= SHINGLE_WORDS).select(F.col("doc_id").alias("_leak")).distinct()
     return docs.join(found, F.col("doc_id") == F.col("_leak"), "left_anti")
 
 

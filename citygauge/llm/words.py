@@ -17,11 +17,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(lowered, r"[ \t-\r]+"), lambda word: word != "")
 
 
-def shingles(words_column: str) -> Column:
-    """Hashes of all runs of five words, in order; none for shorter texts."""
-    last = F.size(words_column) - SHINGLE_WORDS + 1
+def shingles(words_column: str, length: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all runs of ``length`` words, in order; none for shorter texts."""
+    last = F.size(words_column) - length + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda n: F.xxhash64(F.slice(words_column, n, SHINGLE_WORDS)))
+    return F.transform(starts, lambda n: F.xxhash64(F.slice(words_column, n, length)))
 
 
 def bound(value: Column, function: Callable[[Column], Column]) -> Column:
