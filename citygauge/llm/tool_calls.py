@@ -23,40 +23,43 @@ def quoted(text: Column) -> Column:
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth): how many calls must come before, 0 for one that needs none, null in a circle.
+    """(conv_id, call_id, depth): the longest chain of calls that must come before, 0 for a call that needs none, null behind a circle.
 
-    Each round doubles the distance to the call that a row points to, so the
+    ``needs`` lists call ids; those that the conversation lacks don't count.
+    Each round doubles the steps to the calls that a row points to, so the
     number of rounds is the logarithm of the longest chain.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("parent"))
-    rows = calls.select("conv_id", "call_id", F.col("needs").alias("parent")).join(known.withColumn("found", F.lit(True)), ["conv_id", "parent"], "left")
-    rows = stage(rows.select("conv_id", "call_id", F.when(F.col("found"), F.col("parent")).alias("up"), F.when(F.col("found"), 1).otherwise(0).cast("long").alias("depth")), "depths")
-    waiting = rows.filter("up is not null").count()
-    longest = 1
-    while waiting and longest <= 2 * rows.count():
+    known = calls.select("conv_id", F.col("call_id").alias("up"))
+    needed = calls.select("conv_id", "call_id", F.explode("needs").alias("up")).distinct().join(known, ["conv_id", "up"], "left_semi")
+    # A row without ``up`` ends a path of ``depth`` calls.
+    ends = calls.select("conv_id", "call_id").join(needed, ["conv_id", "call_id"], "left_anti")
+    rows = stage(needed.select("conv_id", "call_id", "up", F.lit(1).cast("long").alias("depth")).unionByName(ends.withColumns({"up": F.lit(None).cast("string"), "depth": F.lit(0).cast("long")})), "depths")
+    most = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    steps = 1
+    # A path with as many steps as there are calls runs in a circle.
+    while steps < most and not rows.filter("up is not null").isEmpty():
         above = rows.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        rows = rows.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call_id", F.col("further").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        )
-        rows = stage(rows, "depths")
-        waiting = rows.filter("up is not null").count()
-        longest *= 2
-    return rows.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+        longer = rows.join(above, ["conv_id", "up"], "left").select("conv_id", "call_id", F.col("further").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        rows = stage(longer.groupBy("conv_id", "call_id", "up").agg(F.max("depth").alias("depth")), "depths")
+        steps *= 2
+    return rows.groupBy("conv_id", "call_id").agg(F.when(F.count("up") == 0, F.max("depth")).alias("depth"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call with its result, place in the order, validity and canonical JSON.
 
-    ``calls`` has conv_id, turn, call_id, needs (a call whose result it uses,
-    or null), tool and arguments (a JSON object); ``results`` has conv_id,
+    ``calls`` has conv_id, turn, call_id, needs (the call whose result it uses,
+    an array of several, or null), tool and arguments (a JSON object); ``results`` has conv_id,
     call_id and content; ``schemas`` has tool, parameter, type and required.
     Sorting a conversation by depth, turn and call_id puts every call after
-    the one it needs.  A call is valid if its arguments fit its tool's schema.
+    all those it needs.  A call is valid if its arguments fit its tool's schema.
     Arguments keep their
     JSON types and are written with sorted keys and without blanks.  Of repeated
     calls or results, the first turn and the smallest content count.  Rows
     without conv_id or call_id link to nothing and are left out.
     """
+    if dict(calls.dtypes)["needs"] == "string":
+        calls = calls.withColumn("needs", F.array("needs"))
     calls = calls.filter("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min(F.struct("turn", "needs", "tool", "arguments")).alias("c")
     ).select("conv_id", "call_id", "c.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from citygauge.llm.tool_calls import formatted_turns, link_tool_calls
 
@@ -28,6 +29,22 @@ def test_links_order_and_checks(spark):
     assert all(json.loads(r.record)["id"] == r.call_id for r in found)
 
 
+def test_calls_follow_all_they_need(spark):
+    # Made-up tool calls, each using the results of up to three others.
+    chance = random.Random(3)
+    needs = {(conv, n): sorted({chance.randrange(n) for _ in range(chance.randint(0, 3))} if n else []) for conv in range(12) for n in range(25)}
+    needs |= {(99, 0): [1, 2], (99, 1): [0], (99, 2): [], (99, 3): [2, 1], (99, 4): [2, 77]}
+    calls = [(conv, n, f"c{n}", [f"c{m}" for m in before] or None, "add", "{}", 1) for (conv, n), before in needs.items()]
+    calls = spark.createDataFrame(calls, CALLS.replace("needs string", "needs array<string>"))
+    found = link_tool_calls(calls, spark.createDataFrame([], RESULTS), spark.createDataFrame([], SCHEMAS)).collect()
+    depth = {}
+    for (conv, n), before in needs.items():
+        if conv != 99:
+            depth[conv, n] = max((depth[conv, m] + 1 for m in before), default=0)
+    depth |= {(99, 0): None, (99, 1): None, (99, 2): 0, (99, 3): None, (99, 4): 1}
+    assert {(r.conv_id, r.turn): r.depth for r in found} == depth
+
+
 def test_arguments_keep_their_types(spark):
     # Made-up tool calls.
     given = ['{"o": {"z": [1, {"b": null, "a": "5"}], "c": 1.5}, "ids": [1, 2]}', '{"limit": "5"}', '{"limit": 5}', '{"ids": "[1,2]"}']
