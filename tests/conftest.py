@@ -30,7 +30,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.sql.warehouse.dir", f"{scratch}/spark-warehouse")
         .config("spark.citygauge.output.dir", f"{scratch}/out")
         .getOrCreate()
     )
