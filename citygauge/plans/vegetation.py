@@ -93,16 +93,23 @@ def tree_history(trees: DataFrame) -> DataFrame:
 
 
 def green_space_tree_cover(trees: DataFrame, green: DataFrame) -> DataFrame:
-    """Trees that stand in each green space; one in several overlapping spaces counts in each."""
+    """Trees that stand in each green space; one in several overlapping spaces counts in each.
+
+    Trees recorded at one place only are added up cell by cell.  The others are
+    listed, because a space may hold several of their places.
+    """
     spaces = T.green_space_areas(green)
     shapes = G.with_geometry(
         green.select("recordid", F.col("fields.geom.coordinates").alias("coordinates")).dropDuplicates(["recordid"]),
         "coordinates", "geometry",
     )
     rings = shapes.select("recordid", F.explode("geometry").alias("polygon")).select("recordid", F.col("polygon")[0].alias("ring"))
-    points = located(trees, "geo_point_2d", "idbase").distinct()
-    inside = shapes_holding(points, rings, "lon", "lat").select("recordid", "idbase").distinct()
-    counts = inside.groupBy("recordid").agg(F.count("*").alias("n"))
+    points = located(trees, "geo_point_2d", "idbase").repartition("idbase").distinct()
+    points = points.withColumn("settled", F.count("*").over(Window.partitionBy("idbase")) == 1)
+    inside = shapes_holding(points, rings, "lon", "lat", summed="settled")
+    # Trees that were only counted have no row of their own, so "settled" is null.
+    listed = inside.groupBy("recordid", "settled", "idbase").agg(F.sum("held").alias("held"))
+    counts = listed.groupBy("recordid").agg(F.sum(F.when(F.col("settled").isNull(), F.col("held")).otherwise(1)).alias("n"))
     count = F.when(F.col("geom_kind").isNotNull(), F.coalesce("n", F.lit(0))).cast("long")
     return spaces.join(counts, "recordid", "left").select(
         "recordid", KEY, "area_m2", count.alias("tree_count"), M.ratio(count, F.col("area_m2") / 1e6).alias("trees_per_km2")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -136,3 +137,32 @@ def test_far_sites_and_shapes_of_all_sizes(spark):
     trees = spark.createDataFrame([(1, 2.0, 48.0), (2, 2.05, 48.1), (3, 2.2, 48.0), (4, 100.0, 0.0)], "id int, lon double, lat double")
     got = {(r.id, r.name) for r in shapes_holding(trees, rings, "lon", "lat").select("id", "name").collect()}
     assert got == {(1, "tiny"), (1, "park"), (1, "world"), (2, "park"), (2, "world"), (3, "world"), (4, "world")}
+
+
+def test_points_are_counted_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr("citygauge.operators.grid.POINTS_AT_ONCE", 50)
+    chance = random.Random(5)
+    # Places on a coarse lattice, so that many lie on edges and corners.
+    place = lambda: (2.3 + chance.randrange(-8, 48) / 8000, 48.8 + chance.randrange(-8, 48) / 8000)
+    shapes = [(f"shape{n % 9}", [place() for _ in range(chance.choice([1, 3, 4, 9]))]) for n in range(24)]
+    shapes.append(("city", [(2.0, 48.0), (3.0, 48.0), (3.0, 49.0), (2.0, 49.0)]))
+    trees = [(n, *place(), n % 10 > 0) for n in range(3000)]
+    rings = spark.createDataFrame(shapes, "name string, ring array<struct<x:double,y:double>>")
+    found = shapes_holding(
+        spark.createDataFrame(trees, "id int, lon double, lat double, settled boolean"), rings, "lon", "lat", summed="settled"
+    ).collect()
+    counted, listed = Counter(), set()
+    for name in {name for name, _ in shapes}:
+        for i, x, y, settled in trees:
+            if any(ref.point_in_ring(x, y, ring) for other, ring in shapes if other == name):
+                if settled:
+                    counted[name] += 1
+                else:
+                    listed.add((i, name))
+    got = Counter()
+    for r in found:
+        if r.id is None:
+            got[r.name] += r.held
+    assert got == counted
+    assert sorted((r.id, r.name) for r in found if r.id is not None) == sorted(listed)
+    assert len(found) - len(listed) < sum(counted.values()) / 10
