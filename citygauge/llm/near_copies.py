@@ -10,8 +10,9 @@ square.
 Buckets that still hold texts of different groups are mostly crowds that share
 a passage without being alike.  Their texts are compared through their rarest
 shingles: two texts that are alike share one among the rarest quarter of their
-sets, and what a crowd has in common is not rare.  Every comparison ends on the
-full sets.
+sets, and what a crowd has in common is not rare.  How late that shingle comes
+in each set limits what both can share, so most texts of a crowd never meet.
+Every comparison ends on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.llm.components import connected_components
@@ -33,8 +34,8 @@ SIMILAR_PERCENT = 75
 BANDS = 48
 BAND_BINS = 5
 
-# Shingles are counted in this many cells to tell rare from common ones.
-COUNT_BITS = 18
+# Sizes of one class differ by about a fortieth.
+SIZE_CLASSES = 40
 
 SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>, bands array<long>, parity array<long>"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -151,46 +152,51 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """(node, component, shingle) for the rarest shingles of each text, one of which every similar text shares.
+    """The rarest shingles of each text that texts of other groups hold too, with their rank in the whole set.
 
-    Texts that are alike have at least 75% of either set in common, so one of
-    the common shingles is among the first quarter of both sets in any order
-    that is the same for all texts.  The order is by the number of shingles in
-    the same cell of a table of fixed size, which the driver sends to all tasks.
+    The order is the same for all texts: first what only one group holds, then
+    by the number of texts.  Texts that are alike differ in few shingles, so
+    the first one they share has a low rank in both sets.
     """
-    cell = F.shiftrightunsigned("shingle", 64 - COUNT_BITS).alias("cell")
-    cells = texts.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[cells["cell"].to_numpy(np.int64)] = cells["count"]
-
-    def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            kept = []
-            for shingles in part.column(2):
-                own = shingles.values.to_numpy(zero_copy_only=False)
-                order = np.lexsort((own, counts[own.view(np.uint64) >> np.uint64(64 - COUNT_BITS)]))
-                kept.append(own[order[: len(own) * (100 - SIMILAR_PERCENT) // 100 + 1]])
-            yield pa.record_batch([part.column(0), part.column(1), pa.array(kept, pa.list_(pa.int64()))], names=["node", "component", "shingles"])
-
-    found = texts.select("node", "component", "shingles").mapInArrow(rarest, "node long, component long, shingles array<long>")
-    return found.select("node", "component", F.explode("shingles").alias("shingle"))
+    all_rows = texts.select("node", "digest", "component", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    held = all_rows.groupBy("shingle", "component").agg(F.count("*").alias("held")).groupBy("shingle").agg(
+        F.sum("held").alias("held"), F.max(F.struct("held", "component")).alias("most"), F.count("*").alias("groups")
+    )
+    held = held.filter("groups > 1").select("shingle", "held", F.col("most.component").alias("largest"))
+    own = Window.partitionBy("node", "digest")
+    before = F.row_number().over(own.orderBy("held", "shingle")) - 1 + F.col("size") - F.count("*").over(own)
+    ranked = all_rows.join(held, "shingle").withColumn("rank", before)
+    return ranked.filter(100 * F.col("rank") <= (100 - SIMILAR_PERCENT) * F.col("size")).drop("held", "digest")
 
 
 def pairs_between_groups(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a shingle but belong to different groups.
-
-    The largest group at a shingle is only ever one side of a pair, so a crowd
-    of copies costs no comparisons among its own members.
+    """Pairs (a, b) of texts of different groups that share a rare shingle and enough of the sets behind it.
+
+    The smaller text of a pair (x) has at most the size of the larger one (y).
+    If a shingle is the first they share, they have no more in common than
+    either holds from there on.  That limits the rank in the smaller text, and
+    for each rank in the larger text the sizes that can match.  Sizes are part
+    of the join key, so texts that can't match never meet.  The largest group
+    at a shingle meets only the others.
     """
-    sizes = rows.groupBy("shingle", "component").agg(F.count("*").alias("held"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("held", "component")).alias("most"), F.count("*").alias("groups"))
-    largest = largest.filter("groups > 1").select("shingle", F.col("most.component").alias("largest"))
-    rows = stage(rows.join(largest, "shingle"), "rare-shingles")
-    others = rows.filter("component != largest").select("shingle", F.col("node").alias("a"), F.col("component").alias("of"))
-    both = others.join(rows.withColumnRenamed("node", "b"), "shingle")
-    # Outside the largest group every pair is met from both sides; one is enough.
-    wanted = (F.col("of") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") > F.col("b")))
-    return both.filter(wanted).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    share, whole = SIMILAR_PERCENT, 100 + SIMILAR_PERCENT
+    size_class = lambda size: F.floor(F.log(size.cast("double")) * SIZE_CLASSES).cast("int")
+    size, rank, outside = F.col("size"), F.col("rank"), F.col("component") != F.col("largest")
+    small = rows.filter(whole * (size - rank) >= 2 * share * size).select(
+        "shingle", size_class(size).alias("class"), outside.alias("outside"),
+        F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("size").alias("size_x"), F.col("rank").alias("rank_x"),
+    )
+    most = F.least(size, F.floor(whole * (size - rank) / share) - size)
+    least = F.ceil(share * size / 100)
+    large = rows.filter(most >= least).select(
+        "shingle", F.explode(F.sequence(size_class(least), size_class(most))).alias("class"),
+        F.when(outside, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))).alias("sides"),
+        F.col("node").alias("y"), F.col("component").alias("of_y"), F.col("size").alias("size_y"), F.col("rank").alias("rank_y"),
+    ).withColumn("outside", F.explode("sides")).drop("sides")
+    common = F.least(F.col("size_x") - F.col("rank_x"), F.col("size_y") - F.col("rank_y"))
+    enough = whole * common >= share * (F.col("size_x") + F.col("size_y"))
+    both = small.join(large, ["shingle", "class", "outside"]).filter((F.col("of_x") != F.col("of_y")) & (F.col("size_x") <= F.col("size_y")) & enough)
+    return both.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -209,7 +215,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     rows = stage(rows.join(shared.select("bucket", "low"), "bucket"), "buckets")
-    texts = filled.select(F.col("doc_id").alias("node"), "n_shingles", "shingles", "parity")
+    texts = filled.select(F.col("doc_id").alias("node"), "n_shingles", "digest", "shingles", "parity")
 
     pairs = rows.filter("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     links = stage(confirmed(pairs, texts), "links")
@@ -220,8 +226,11 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     # In a bucket of two texts the centre was compared with the only other one.
     undecided = labelled.join(spans.filter("first < last and held > 2").select("bucket"), "bucket").select("node", "component").distinct()
     # Written first, so that Spark knows their size before it chooses whether to move the full sets.
-    undecided = texts.select("node", "shingles").join(stage(undecided, "undecided"), "node")
-    more = stage(confirmed(pairs_between_groups(rarest_shingles(undecided)), texts), "links")
+    undecided = texts.join(stage(undecided, "undecided"), "node").groupBy("node", "digest").agg(
+        F.first("component").alias("component"), F.first("shingles").alias("shingles")
+    )
+    rare = stage(rarest_shingles(undecided), "rare-shingles")
+    more = stage(confirmed(pairs_between_groups(rare), texts), "links")
     if not more.isEmpty():
         groups = stage(connected_components(links.unionByName(more)), "groups")
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from citygauge.llm.near_copies import mixed, near_copy_groups, parity_bits, without_near_copies
+from citygauge.llm.near_copies import (
+    mixed, near_copy_groups, pairs_between_groups, parity_bits, rarest_shingles, shingle_sets, without_near_copies,
+)
 
 SCHEMA = "doc_id long, text string, node string, component int"
 
@@ -65,6 +68,32 @@ def test_crowds_that_share_a_passage_are_told_apart(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: copies.get(i, i) for i, _ in rows}
 
 
+def sets_of(spark, rows):
+    docs = spark.createDataFrame([(i, (t or "").encode()) for i, t in rows], "doc_id long, text binary")
+    return shingle_sets(docs).filter("n_shingles > 0").withColumnRenamed("doc_id", "node")
+
+
+def test_versions_too_far_apart_are_not_paired(spark):
+    # Made-up texts: versions of one text with up to seven changed words.  Up to four leave a version like the original.
+    chance = random.Random(7)
+    rows = []
+    for n in range(400):
+        text = [f"word{k}" for k in range(150)]
+        for place in chance.sample(range(4, 146, 5), n % 8):
+            text[place] = f"own{n}x{place}"
+        rows.append((n, " ".join(text)))
+    texts = sets_of(spark, rows).withColumn("component", F.when(F.col("node") % 8 <= 4, F.lit(0).cast("long")).otherwise(F.col("node")))
+    assert pairs_between_groups(rarest_shingles(texts)).count() <= len(rows)
+
+
+def test_every_pair_of_similar_texts_is_compared(spark):
+    texts = sets_of(spark, made_up_texts()).withColumn("component", F.col("node")).cache()
+    sets = {r.node: set(r.shingles) for r in texts.collect()}
+    alike = {(a, b) for a in sets for b in sets if a > b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(alike) > 20
+    assert alike <= {(r.a, r.b) for r in pairs_between_groups(rarest_shingles(texts)).collect()}
+
+
 def test_parity_bits_halve_and_bound_the_difference():
     sets = [np.unique(mixed(np.arange(first, last, dtype=np.uint64))) for first, last in [(0, 0), (0, 1), (0, 300), (40, 330), (0, 70_000)]]
     for one in sets:
