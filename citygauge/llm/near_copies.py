@@ -51,7 +51,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number."""
 
-    MOST = 500_000
+    MOST = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > self.MOST:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from citygauge.llm.near_copies import (
-    mixed, near_copy_groups, pairs_between_groups, parity_bits, rarest_shingles, shingle_sets, without_near_copies,
+    WordHashes, mixed, near_copy_groups, pairs_between_groups, parity_bits, rarest_shingles, shingle_sets, without_near_copies,
 )
 
 SCHEMA = "doc_id long, text string, node string, component int"
@@ -106,6 +106,13 @@ def test_parity_bits_halve_and_bound_the_difference():
     assert 0 < apart <= len(np.setxor1d(sets[2], sets[3]))
 
 
+def test_remembered_words_stay_few():
+    hashes = WordHashes()
+    for n in range(250_000):
+        hashes[b"%d" % n]
+    assert len(hashes) <= 100_001
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", None, 1)] * 2 + [(7, "A b c d e f", "x", None), (None, "a b c d e f", "x", 1)], SCHEMA)
     found = sorted(map(tuple, near_copy_groups(docs).collect()), key=str)
